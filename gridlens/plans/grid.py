@@ -110,13 +110,13 @@ def cell_edit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _edit_winners_sql(columns: dict[str, str]) -> str:
+def edit_winners_sql(columns: dict[str, str]) -> str:
     """DuckDB text: the winning valid edit per cell of ``columns`` (name -> type)."""
     checks = []
     for name, kind in columns.items():
         v = "trim(new_value)"
-        if kind == "bigint":
-            ok = rf"regexp_full_match({v}, '[+-]?[0-9]+') AND try_cast({v} AS BIGINT) IS NOT NULL"
+        if kind in ("bigint", "int"):
+            ok = rf"regexp_full_match({v}, '[+-]?[0-9]+') AND try_cast({v} AS {kind.upper()}) IS NOT NULL"
         elif kind == "double":
             ok = rf"regexp_full_match({v}, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')"
         elif kind == "timestamp":
@@ -160,7 +160,7 @@ EDITABLE_TYPES = {
 
 # DuckDB text of the edited final records: query_id and the editable cells.
 EDITED_RECORDS_SQL = (
-    f"WITH final AS ({FINAL_RECORDS_SQL}), {_edit_winners_sql(EDITABLE_TYPES).strip()}\n"
+    f"WITH final AS ({FINAL_RECORDS_SQL}), {edit_winners_sql(EDITABLE_TYPES).strip()}\n"
     "SELECT f.query_id, "
     + ", ".join(_edited_value_sql(n, k) for n, k in EDITABLE_TYPES.items())
     + "\nFROM final f "
