@@ -15,15 +15,14 @@ commit and the progress marker, gives the same table.  Rewritten partitions
 are replaced with dynamic partition overwrite, which commits the new files
 of each partition together.
 
-Progress markers (one small row per merged batch) live in ``<target>/_batches``,
-which Spark ignores when reading the table.
+Progress markers (one empty file per merged batch, named by its label) live
+in ``<target>/_batches``, which Spark ignores when reading the table.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from gridlens.functions.time import utc_day
 from gridlens.operators.latest import latest_per_key
@@ -33,26 +32,32 @@ DAYS_COLUMN = "export_days"
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    p, fs = _fs(spark, path)
+    return fs.exists(p)
 
 
 def read_history_table(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def merged_batches(spark: SparkSession, target: str) -> set[str]:
     """Labels of the batches already merged into ``target``."""
-    markers = f"{target}/_batches"
-    if not _exists(spark, markers):
+    markers, fs = _fs(spark, f"{target}/_batches")
+    if not fs.exists(markers):
         return set()
-    return {r[0] for r in spark.read.parquet(markers).select("batch").distinct().collect()}
+    return {status.getPath().getName() for status in fs.listStatus(markers)}
 
 
 def _mark_merged(spark: SparkSession, target: str, label: str) -> None:
-    schema = T.StructType([T.StructField("batch", T.StringType())])
-    spark.createDataFrame([(label,)], schema).write.mode("append").parquet(f"{target}/_batches")
+    """Record a merged batch as an empty marker file named by its label."""
+    marker, fs = _fs(spark, f"{target}/_batches/{label}")
+    fs.create(marker, True).close()
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, target: str, label: str | None = None) -> None:
@@ -82,26 +87,22 @@ def _merge_incoming(spark: SparkSession, incoming: DataFrame, target: str) -> No
         # day: a handful for a daily batch.
         days = hit.select(PART_COLUMN).union(incoming.select(PART_COLUMN)).distinct()
         touched = [r[0] for r in days.collect()]
-        old = current.where(F.col(PART_COLUMN).isin(touched)) if touched else current.limit(0)
-        # A query already stored keeps its partition.
-        placed = incoming.drop(PART_COLUMN).join(
-            old.select("query_id", F.col(PART_COLUMN).alias("_old_part")), "query_id", "left"
-        )
-        incoming = placed.withColumn(
-            PART_COLUMN, F.coalesce("_old_part", utc_day("start_time"))
-        ).drop("_old_part")
-        both = old.unionByName(incoming.select(*old.columns))
-        all_days = both.groupBy("query_id").agg(
-            F.array_sort(F.array_distinct(F.flatten(F.collect_list(DAYS_COLUMN)))).alias("_days")
-        )
-        merged = (
-            latest_per_key(both, ["query_id"], "exported_at")
-            .join(all_days, "query_id")
-            .withColumn(DAYS_COLUMN, F.col("_days"))
-            .drop("_days")
+        old = current.where(F.col(PART_COLUMN).isin(touched))
+        both = old.withColumn("_new", F.lit(False)).unionByName(
+            incoming.select(*old.columns).withColumn("_new", F.lit(True))
         )
     else:
-        merged = incoming.withColumn(DAYS_COLUMN, F.array_sort(DAYS_COLUMN))
+        both = incoming.withColumn("_new", F.lit(True))
+    record_cols = [c for c in both.columns if c not in ("query_id", PART_COLUMN, DAYS_COLUMN, "_new")]
+    # One aggregation per query: its latest record (copies tie harmlessly), the
+    # partition it already has (stored rows sort before new ones), and the union
+    # of its export days.
+    merged = both.groupBy("query_id").agg(
+        F.max_by(F.struct(*record_cols), "exported_at").alias("_record"),
+        F.min(F.struct("_new", PART_COLUMN)).getField(PART_COLUMN).alias(PART_COLUMN),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list(DAYS_COLUMN)))).alias(DAYS_COLUMN),
+    )
+    merged = merged.select("query_id", "_record.*", DAYS_COLUMN, PART_COLUMN)
     (
         # Rebalance lets adaptive execution split a large day over several writers
         # and merge small days, instead of one task per day.
