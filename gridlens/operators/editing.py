@@ -106,7 +106,9 @@ def cell_patches(
     for c in wanted:
         if c not in editable:
             raise ValueError(f"column {c!r} cannot be edited")
-    e = edits.dropDuplicates(["edit_id"]).withColumn("column", F.lower("column_name"))
+    # Repeated copies of an edit cannot change a maximum, so the log is not
+    # de-duplicated here; filters on the key then reach the edit-log scan.
+    e = edits.withColumn("column", F.lower("column_name"))
     e = e.where(F.col("column").isin(wanted))
     e = e.where(_readable_for_column(F.col("column"), F.col("new_value"), {c: editable[c] for c in wanted}))
     patch = F.struct("seq", "new_value", "edit_id")
