@@ -96,7 +96,8 @@ def cell_patches(
 ) -> DataFrame:
     """One row per edited key: for each of ``columns``, the winning edit of that cell or null.
 
-    Each patch column is a struct ``(seq, new_value, edit_id)``.  Edits that
+    Each patch column is a struct ``(seq, new_value, edit_id)`` (without
+    ``edit_id`` when the log has none).  Edits that
     name unknown or key columns or carry unreadable values are dropped first,
     so they never beat a valid edit.
     """
@@ -111,7 +112,8 @@ def cell_patches(
     e = edits.withColumn("column", F.lower("column_name"))
     e = e.where(F.col("column").isin(wanted))
     e = e.where(_readable_for_column(F.col("column"), F.col("new_value"), {c: editable[c] for c in wanted}))
-    patch = F.struct("seq", "new_value", "edit_id")
+    # A log without edit ids breaks a full tie between copies, which are equal anyway.
+    patch = F.struct(*["seq", "new_value"] + (["edit_id"] if "edit_id" in edits.columns else []))
     return e.groupBy(*key).agg(
         *[F.max(F.when(F.col("column") == c, patch)).alias(f"_patch_{c}") for c in wanted]
     )

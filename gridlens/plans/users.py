@@ -17,13 +17,17 @@ from gridlens.plans.tables import FINAL_RECORDS_SQL, final_records, read_table
 
 def user_role_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs, users and time per default role of the users who ran the queries."""
-    recs = final_records(spark, data_dir).select("user_name", "total_elapsed_ms")
+    # Reduce records to one row per user before joining, so the join moves
+    # users rather than queries and a busy account is pre-aggregated map-side.
+    per_user = final_records(spark, data_dir).groupBy("user_name").agg(
+        F.count(F.lit(1)).alias("_runs"), F.sum("total_elapsed_ms").alias("_elapsed")
+    )
     users = read_table(spark, data_dir, "user_accounts").select("user_name", "default_role")
-    joined = recs.join(users, "user_name")
+    joined = per_user.join(users, "user_name")
     return joined.groupBy("default_role").agg(
         F.countDistinct("user_name").alias("users"),
-        F.count(F.lit(1)).alias("runs"),
-        F.sum("total_elapsed_ms").alias("sum_elapsed_ms"),
+        F.sum("_runs").alias("runs"),
+        F.sum("_elapsed").alias("sum_elapsed_ms"),
     )
 
 
@@ -37,12 +41,11 @@ FROM final f JOIN user_accounts u ON f.user_name = u.user_name GROUP BY u.defaul
 
 def unknown_user_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final queries of user names that have no account, per name."""
-    recs = final_records(spark, data_dir).select("user_name", "start_time")
-    users = read_table(spark, data_dir, "user_accounts").select("user_name")
-    unknown = recs.join(users, "user_name", "left_anti")
-    return unknown.groupBy("user_name").agg(
+    per_user = final_records(spark, data_dir).groupBy("user_name").agg(
         F.count(F.lit(1)).alias("runs"), F.max("start_time").alias("last_start")
     )
+    users = read_table(spark, data_dir, "user_accounts").select("user_name")
+    return per_user.join(users, "user_name", "left_anti")
 
 
 UNKNOWN_USER_QUERIES_SQL = f"""
