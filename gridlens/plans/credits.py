@@ -166,20 +166,34 @@ FROM flagged GROUP BY warehouse_id
 """
 
 
-def credit_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each metered hour's compute credits shared among the queries started in it, by execution time."""
-    meter = metered_hours(spark, data_dir).select("warehouse_id", "start_time", "end_time", "credits_compute")
-    recs = final_records(spark, data_dir).select("query_id", "warehouse_id", "start_time", "execution_ms")
-    pairs = records_in_meter_hours(recs, meter)
+def attributed_credits(records: DataFrame, meter: DataFrame) -> DataFrame:
+    """Records matched to their metered hour, with ``credits``: their share of its compute credits.
+
+    The share is by execution time, or equal when the hour's queries have no
+    execution time at all; per hour the shares add up to ``credits_compute``.
+    """
+    pairs = records_in_meter_hours(records, meter)
     hour_key = ["m_warehouse_id", "m_start_time"]
+    # One row per metered hour; Spark broadcasts it only if it measures it small.
     totals = pairs.groupBy(*hour_key).agg(
         F.sum("execution_ms").alias("_hour_exec"), F.count(F.lit(1)).alias("_hour_queries")
     )
-    shared = pairs.join(totals, hour_key)
-    credits = F.when(
+    share = F.when(
         F.col("_hour_exec") == 0, F.col("m_credits_compute") / F.col("_hour_queries")
     ).otherwise(F.col("m_credits_compute") * F.col("execution_ms") / F.col("_hour_exec"))
-    return shared.select("query_id", "warehouse_id", credits.cast("double").alias("credits"))
+    return pairs.join(totals, hour_key).withColumn("credits", share.cast("double"))
+
+
+def _meter_and_records(spark: SparkSession, data_dir: str, *columns: str) -> tuple[DataFrame, DataFrame]:
+    meter = metered_hours(spark, data_dir).select("warehouse_id", "start_time", "end_time", "credits_compute")
+    recs = final_records(spark, data_dir).select("warehouse_id", "start_time", "execution_ms", *columns)
+    return recs, meter
+
+
+def credit_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each metered hour's compute credits shared among the queries started in it, by execution time."""
+    recs, meter = _meter_and_records(spark, data_dir, "query_id")
+    return attributed_credits(recs, meter).select("query_id", "warehouse_id", "credits")
 
 
 CREDIT_ATTRIBUTION_SQL = f"""
@@ -194,3 +208,26 @@ SELECT query_id, p.warehouse_id,
             ELSE credits_compute * execution_ms / hour_exec END AS credits
 FROM pairs p JOIN totals t ON p.warehouse_id = t.warehouse_id AND p.hour = t.hour
 """
+
+
+def credit_per_query_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attributed compute credits per query shape and UTC day, to rank shapes by cost."""
+    recs, meter = _meter_and_records(spark, data_dir, "query_hash")
+    shared = attributed_credits(recs, meter)
+    return shared.groupBy("query_hash", utc_day("start_time").alias("day")).agg(
+        F.count(F.lit(1)).alias("runs"), F.sum("credits").alias("credits")
+    )
+
+
+CREDIT_PER_QUERY_SHAPE_SQL = f"""
+WITH final AS ({FINAL_RECORDS_SQL}), m AS ({METER_HOURS_SQL}),
+pairs AS (SELECT f.query_hash, f.start_time, f.warehouse_id, f.execution_ms, m.start_time AS hour, m.credits_compute
+          FROM final f JOIN m ON f.warehouse_id = m.warehouse_id
+          AND f.start_time >= m.start_time AND f.start_time < m.end_time),
+totals AS (SELECT warehouse_id, hour, sum(execution_ms) AS hour_exec, count(*) AS hour_queries FROM pairs GROUP BY 1, 2)
+SELECT query_hash, CAST(timezone('UTC', p.start_time) AS DATE) AS day, count(*) AS runs,
+       sum(CASE WHEN hour_exec = 0 THEN credits_compute / hour_queries
+                ELSE credits_compute * execution_ms / hour_exec END) AS credits
+FROM pairs p JOIN totals t ON p.warehouse_id = t.warehouse_id AND p.hour = t.hour
+GROUP BY 1, 2
+"""

@@ -51,7 +51,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and saved intermediate tables.
 
     Read from ``spark.checkpoint.dir``.  A local-mode session without it gets
-    a fresh temporary folder, which is then set for the rest of the session;
+    a fresh temporary folder, which becomes the context's checkpoint folder;
     any other session without it is refused, because a machine-local folder
     is not visible to the executors of a cluster.
     """
@@ -68,8 +68,7 @@ def checkpoint_root(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; point it at storage shared by all executors"
         )
     root = tempfile.mkdtemp(prefix="gridlens-checkpoint-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+    sc.setCheckpointDir(root)
     return root
 
 

@@ -9,7 +9,6 @@ itself is trusted: Spark runs DDL in it immediately.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,11 +20,6 @@ def sql_query(spark: SparkSession, query: str, args: Mapping[str, object] | None
     return spark.sql(query, args=dict(args) if args else None)
 
 
-def packaged_sql(name: str) -> str:
-    """The text of ``gridlens/sources/sql/<name>.sql``."""
-    return resources.files("gridlens.sources").joinpath("sql", f"{name}.sql").read_text()
-
-
 FAILED_ON_WAREHOUSE = """
 SELECT query_id, start_time, total_elapsed_ms
 FROM query_runs

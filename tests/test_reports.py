@@ -21,6 +21,7 @@ CASES = [
     (credits, "warehouse_hourly_load"),
     (credits, "warehouse_idle_credits"),
     (credits, "credit_attribution"),
+    (credits, "credit_per_query_shape"),
     (users, "user_role_activity"),
     (users, "unknown_user_queries"),
     (users, "idle_users"),
