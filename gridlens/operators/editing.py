@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridlens.functions.casting import read_text_as
+from gridlens.operators.joins import keys_present
 
 REJECTIONS = ("unknown_column", "key_column", "unknown_row", "bad_value")
 
@@ -68,7 +69,7 @@ def classify_edits(
     all_columns = _column_types(schema)
     editable = _editable(schema, key)
     e = edits.dropDuplicates(["edit_id"]).withColumn("column", F.lower("column_name"))
-    known_rows = target.select(*key).distinct().withColumn("_row_exists", F.lit(True))
+    known_rows = keys_present(target, e, key).withColumn("_row_exists", F.lit(True))
     e = e.join(known_rows, key, "left")
     readable = _readable_for_column(F.col("column"), F.col("new_value"), editable)
     rejection = (
