@@ -75,3 +75,34 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_work_path(spark: SparkSession, name: str) -> str:
     """A new, not yet existing path under the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/gridlens-{name}-{uuid.uuid4().hex}"
+
+
+def scale_conf(input_bytes: int, partition_bytes: int = 256 * 1024**2, min_partitions: int = 200) -> dict[str, str]:
+    """Settings sized for jobs that shuffle about ``input_bytes`` of data.
+
+    Shuffle partitions start at one per ``partition_bytes`` (256 MiB by
+    default), so each reduce task fits an executor's memory even before
+    adaptive execution; adaptive execution then coalesces small partitions
+    towards the same advisory size and splits skewed ones in joins and
+    rebalanced writes.  Scans read files in splits of the same size.
+    """
+    partitions = max(min_partitions, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * partition_bytes),
+    }
+
+
+def input_bytes(spark: SparkSession, *paths: str) -> int:
+    """Total size of the files under ``paths``, from the file system's content summary."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for path in paths:
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        total += p.getFileSystem(conf).getContentSummary(p).getLength()
+    return total
