@@ -5,10 +5,12 @@ subqueries, aggregation, grouping sets, windows, ordering, set operations and
 the string, date, math, array/map and JSON functions.  The Spark texts are
 ``*_SPARK``; the ``*_SQL`` constants state the same results in DuckDB SQL.
 
-One query is written for scale rather than copied literally: the band join
-of suppliers to customers (``SQL_JOIN_THETA_SPARK``) adds an equality on a
-balance bucket so Spark plans a hash join instead of a nested loop over
-every pair; the exact ``BETWEEN`` still decides each match.
+Two queries are written for scale rather than in their shortest form: the
+band join of suppliers to customers (``SQL_JOIN_THETA_SPARK``) adds an
+equality on a balance bucket so Spark plans a hash join instead of a nested
+loop over every pair, the exact ``BETWEEN`` still deciding each match; and
+the moving window over events (``SQL_WINDOW_FRAME_SPARK``) is split by day
+so that no user's events all land in one task.
 """
 
 from __future__ import annotations
@@ -96,12 +98,33 @@ WHERE rnk <= 2
 """
 SQL_WINDOW_RANK_SQL = SQL_WINDOW_RANK_SPARK
 
+# The frame reaches at most two rows back, so each user's events are cut into
+# days: rows after the second of a day get their values from a window over
+# (user, day), and each day's first two rows from a per-user window over only
+# the first two and last two rows of every day, which hold all of their
+# predecessors.  A user with a large share of the events is then spread over
+# as many tasks as it has days, and the per-user window sees four rows a day.
 SQL_WINDOW_FRAME_SPARK = """
-SELECT event_id,
-  lag(event_type) OVER (PARTITION BY user_id ORDER BY ts, event_id, event_type, value, props) AS prev_type,
-  max(value) OVER (PARTITION BY user_id ORDER BY ts, event_id, event_type, value, props
-                   ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS peak
-FROM events
+WITH e AS (SELECT *, CAST(ts AS DATE) AS day FROM events),
+inner_rows AS (
+  SELECT event_id, user_id, ts, event_type, value, props, day,
+    row_number() OVER (PARTITION BY user_id, day ORDER BY ts, event_id, event_type, value, props) AS rn,
+    count(*) OVER (PARTITION BY user_id, day) AS day_rows,
+    lag(event_type) OVER (PARTITION BY user_id, day ORDER BY ts, event_id, event_type, value, props) AS prev_in,
+    max(value) OVER (PARTITION BY user_id, day ORDER BY ts, event_id, event_type, value, props
+                     ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS peak_in
+  FROM e),
+edge_rows AS (
+  SELECT user_id, day, rn,
+    lag(event_type) OVER (PARTITION BY user_id ORDER BY ts, event_id, event_type, value, props, day, rn) AS prev_edge,
+    max(value) OVER (PARTITION BY user_id ORDER BY ts, event_id, event_type, value, props, day, rn
+                     ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS peak_edge
+  FROM inner_rows WHERE rn <= 2 OR rn > day_rows - 2)
+SELECT i.event_id,
+  CASE WHEN i.rn <= 2 THEN g.prev_edge ELSE i.prev_in END AS prev_type,
+  CASE WHEN i.rn <= 2 THEN g.peak_edge ELSE i.peak_in END AS peak
+FROM inner_rows i LEFT JOIN edge_rows g
+  ON i.user_id <=> g.user_id AND i.day <=> g.day AND i.rn = g.rn AND i.rn <= 2
 """
 SQL_WINDOW_FRAME_SQL = """
 SELECT event_id,

@@ -40,3 +40,33 @@ def test_catalog_scan(spark, request, which):
     again = catalog.source_catalog_scan(spark, data_dir)
     assert_same(again, catalog.SOURCE_CATALOG_SCAN_SQL, data_dir)
     assert "query_runs" in catalog.register_tables(spark, data_dir)
+
+
+PLAIN_WINDOW_FRAME = """
+SELECT event_id,
+  lag(event_type) OVER (PARTITION BY user_id ORDER BY ts, event_id, event_type, value, props) AS prev_type,
+  max(value) OVER (PARTITION BY user_id ORDER BY ts, event_id, event_type, value, props
+                   ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS peak
+FROM events
+"""
+
+
+def test_day_split_window_matches_plain_window(spark):
+    import datetime as dt
+    import random
+
+    rng = random.Random(5)
+    base = dt.datetime(2024, 1, 1)
+    rows = []
+    for i in range(400):
+        # Made-up events: user 1 is hot; some days hold a single event; some timestamps are null.
+        user = 1 if i % 3 else rng.choice([2, 3, None])
+        day = rng.choice([0, 0, 1, 2, 5, 9]) if user == 1 else rng.randint(0, 12)
+        ts = None if i % 37 == 0 else base + dt.timedelta(days=day, seconds=rng.randint(0, 86399))
+        rows.append((i % 150, ts, user, rng.choice(["click", "view", None]), rng.choice([None, 1.0, 2.5, 7.0])))
+    rows += rows[:20]  # exact repeats
+    events = spark.createDataFrame(rows, "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double")
+    events.withColumn("props", events.event_id.cast("string")).createOrReplaceTempView("events")
+    split = sorted(map(tuple, sql.sql_query(spark, conformance.SQL_WINDOW_FRAME_SPARK).collect()), key=repr)
+    plain = sorted(map(tuple, sql.sql_query(spark, PLAIN_WINDOW_FRAME).collect()), key=repr)
+    assert split == plain
