@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridlens.plans.grid import EDITED_RECORDS_SQL
-from gridlens.plans.tables import FINAL_RECORDS_SQL, edited_final_records, final_records, read_table
+from gridlens.plans.tables import (
+    EDITABLE_COLUMNS,
+    FINAL_RECORDS_SQL,
+    edited_final_records,
+    final_records,
+    read_table,
+)
 from gridlens.schemas import QUERY_RUNS, WAREHOUSE_METER
 from gridlens.session import fresh_work_path
 from gridlens.sinks.files import export_csv, read_csv, snapshot
@@ -23,36 +29,26 @@ SINK_RESULT_SNAPSHOT_SQL = f"SELECT * FROM ({FINAL_RECORDS_SQL}) WHERE warehouse
 
 
 def edited_snapshot_save(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole edited table of final records, saved to a new location and read back."""
-    edited = edited_final_records(spark, data_dir, columns=None)
+    """The whole table of final records with the grid's edits applied, saved to a new location.
+
+    Edits are applied to the grid's editable columns, exactly as for
+    ``cell_edit``; every other column is copied unchanged.
+    """
+    edited = edited_final_records(spark, data_dir, EDITABLE_COLUMNS)
     return snapshot(edited, fresh_work_path(spark, "edited"))
 
 
 def _edited_snapshot_sql() -> str:
-    editable = EDITED_RECORDS_SQL
     cols = ", ".join(
-        f"e.{f.name}" if f.name in _EDITED else f"f.{f.name}" for f in QUERY_RUNS.fields
+        f"e.{f.name}" if f.name == "query_id" or f.name in EDITABLE_COLUMNS else f"f.{f.name}"
+        for f in QUERY_RUNS.fields
     )
     return (
-        f"WITH final AS ({FINAL_RECORDS_SQL}), e AS ({editable}) "
+        f"WITH final AS ({FINAL_RECORDS_SQL}), e AS ({EDITED_RECORDS_SQL}) "
         f"SELECT {cols} FROM final f JOIN e ON f.query_id = e.query_id"
     )
 
 
-_EDITED = {
-    "query_id",
-    "warehouse_name",
-    "user_name",
-    "execution_status",
-    "query_tag",
-    "credits_cloud",
-    "total_elapsed_ms",
-    "rows_produced",
-    "start_time",
-}
-
-# The grid's edit log only names the editable columns above (others are rejected
-# or unknown), so the edited table differs from the final records only there.
 EDITED_SNAPSHOT_SAVE_SQL = _edited_snapshot_sql()
 
 
