@@ -60,9 +60,9 @@ def parse_utc_timestamp(text: Column | str) -> Column:
 
     The text must match the layout exactly (ASCII digits, one space); a
     calendar-invalid value such as February 30 gives null rather than an error.
+    The explicit offset makes the result independent of the session time zone.
     """
     t = _col(text)
-    pattern = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
-    parts = [F.regexp_extract(t, pattern, i).cast("int") for i in range(1, 7)]
-    made = F.try_make_timestamp(*parts, timezone=F.lit("UTC"))
-    return F.when(t.rlike(pattern), made)
+    layout = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+    parsed = F.try_to_timestamp(F.concat(t, F.lit(" +0000")), F.lit("yyyy-MM-dd HH:mm:ss Z"))
+    return F.when(t.rlike(layout), parsed)

@@ -221,91 +221,92 @@ SPARK_TEXTS = {
 }
 
 
-def run_registered(spark: SparkSession, data_dir: str, text: str) -> DataFrame:
-    register_tables(spark, data_dir)
+def run_registered(spark: SparkSession, data_dir: str, text: str, tables: tuple[str, ...]) -> DataFrame:
+    """Register ``tables`` of the data directory and run ``text`` over them."""
+    register_tables(spark, data_dir, tables)
     return sql_query(spark, text)
 
 
 def sql_project_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Projection with CASE and a filter with IN, ILIKE and BETWEEN."""
-    return run_registered(spark, data_dir, SQL_PROJECT_FILTER_SPARK)
+    return run_registered(spark, data_dir, SQL_PROJECT_FILTER_SPARK, ('orders',))
 
 
 def sql_join_equi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders per region through a chain of inner equi-joins."""
-    return run_registered(spark, data_dir, SQL_JOIN_EQUI_SPARK)
+    return run_registered(spark, data_dir, SQL_JOIN_EQUI_SPARK, ('orders', 'customer', 'nation', 'region'))
 
 
 def sql_join_outer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full outer join of rich customers and large orders."""
-    return run_registered(spark, data_dir, SQL_JOIN_OUTER_SPARK)
+    return run_registered(spark, data_dir, SQL_JOIN_OUTER_SPARK, ('customer', 'orders'))
 
 
 def sql_join_semi_anti(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers with a finished order and no pending one (semi- and anti-join)."""
-    return run_registered(spark, data_dir, SQL_JOIN_SEMI_ANTI_SPARK)
+    return run_registered(spark, data_dir, SQL_JOIN_SEMI_ANTI_SPARK, ('customer', 'orders'))
 
 
 def sql_join_theta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suppliers with customers of a similar balance (band join)."""
-    return run_registered(spark, data_dir, SQL_JOIN_THETA_SPARK)
+    return run_registered(spark, data_dir, SQL_JOIN_THETA_SPARK, ('supplier', 'customer'))
 
 
 def sql_subquery_cte(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's most expensive finished order, via a CTE and a correlated subquery."""
-    return run_registered(spark, data_dir, SQL_SUBQUERY_CTE_SPARK)
+    return run_registered(spark, data_dir, SQL_SUBQUERY_CTE_SPARK, ('orders',))
 
 
 def sql_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct customers and price range per priority, with HAVING."""
-    return run_registered(spark, data_dir, SQL_AGGREGATE_SPARK)
+    return run_registered(spark, data_dir, SQL_AGGREGATE_SPARK, ('orders',))
 
 
 def sql_grouping_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line counts over the cube of return flag and line status."""
-    return run_registered(spark, data_dir, SQL_GROUPING_SETS_SPARK)
+    return run_registered(spark, data_dir, SQL_GROUPING_SETS_SPARK, ('lineitem',))
 
 
 def sql_window_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top two orders by price per customer, with ties."""
-    return run_registered(spark, data_dir, SQL_WINDOW_RANK_SPARK)
+    return run_registered(spark, data_dir, SQL_WINDOW_RANK_SPARK, ('orders',))
 
 
 def sql_window_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Previous event type and three-row moving maximum per user."""
-    return run_registered(spark, data_dir, SQL_WINDOW_FRAME_SPARK)
+    return run_registered(spark, data_dir, SQL_WINDOW_FRAME_SPARK, ('events',))
 
 
 def sql_order_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most expensive orders."""
-    return run_registered(spark, data_dir, SQL_ORDER_LIMIT_SPARK)
+    return run_registered(spark, data_dir, SQL_ORDER_LIMIT_SPARK, ('orders',))
 
 
 def sql_set_ops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Union, intersection and difference of customer keys."""
-    return run_registered(spark, data_dir, SQL_SET_OPS_SPARK)
+    return run_registered(spark, data_dir, SQL_SET_OPS_SPARK, ('orders', 'events', 'customer'))
 
 
 def sql_string_fns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split, upper-case and regular-expression extraction."""
-    return run_registered(spark, data_dir, SQL_STRING_FNS_SPARK)
+    return run_registered(spark, data_dir, SQL_STRING_FNS_SPARK, ('part',))
 
 
 def sql_date_fns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month truncation and day arithmetic."""
-    return run_registered(spark, data_dir, SQL_DATE_FNS_SPARK)
+    return run_registered(spark, data_dir, SQL_DATE_FNS_SPARK, ('orders',))
 
 
 def sql_math_fns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Absolute value, floor division and greatest."""
-    return run_registered(spark, data_dir, SQL_MATH_FNS_SPARK)
+    return run_registered(spark, data_dir, SQL_MATH_FNS_SPARK, ('customer',))
 
 
 def sql_array_map_fns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts from split names, with a map lookup."""
-    return run_registered(spark, data_dir, SQL_ARRAY_MAP_FNS_SPARK)
+    return run_registered(spark, data_dir, SQL_ARRAY_MAP_FNS_SPARK, ('part',))
 
 
 def sql_json_fns(spark: SparkSession, data_dir: str) -> DataFrame:
     """An integer field read from JSON text."""
-    return run_registered(spark, data_dir, SQL_JSON_FNS_SPARK)
+    return run_registered(spark, data_dir, SQL_JSON_FNS_SPARK, ('events',))

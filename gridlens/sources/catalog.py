@@ -3,12 +3,14 @@
 ``register_tables`` lists the directory with the Hadoop file system of the
 session (so the same call works on local disk, HDFS or an object store) and
 registers each ``<name>.parquet`` entry as a temporary view ``<name>``.  A
-view is only a plan over the files, so registering is cheap and the scan,
-its filters and its column pruning happen when a query runs.
+view is only a plan over the files: registering learns each table's schema,
+and the scan, its filters and its column pruning happen when a query runs.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gridlens.schemas import DECLARED
@@ -30,20 +32,28 @@ def list_tables(spark: SparkSession, directory: str) -> dict[str, str]:
     return tables
 
 
-def register_tables(spark: SparkSession, directory: str) -> list[str]:
-    """Register every Parquet table of ``directory`` under its file name; returns the names.
+def register_tables(spark: SparkSession, directory: str, names: Iterable[str] | None = None) -> list[str]:
+    """Register the Parquet tables of ``directory`` under their file names; returns the names.
 
-    Registering again replaces the earlier views.  Tables with a declared
-    schema are read with it.
+    ``names`` limits registration to those tables (each view costs a read of
+    the table's file footers to learn its schema); by default every table is
+    registered.  Registering again replaces the earlier views.  Tables with a
+    declared schema are read with it.
     """
-    names = []
-    for name, path in sorted(list_tables(spark, directory).items()):
+    tables = list_tables(spark, directory)
+    if names is not None:
+        missing = sorted(set(names) - set(tables))
+        if missing:
+            raise FileNotFoundError(f"no table {missing[0]!r} in {directory}")
+        tables = {n: tables[n] for n in names}
+    registered = []
+    for name, path in sorted(tables.items()):
         reader = spark.read
         if name in DECLARED:
             reader = reader.schema(DECLARED[name])
         reader.parquet(path).createOrReplaceTempView(name)
-        names.append(name)
-    return names
+        registered.append(name)
+    return registered
 
 
 def scan_table(spark: SparkSession, name: str) -> DataFrame:

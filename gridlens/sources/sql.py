@@ -29,7 +29,7 @@ WHERE warehouse_name = :wh AND execution_status = :status
 
 def failed_on_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw query records that failed on the shared BI warehouse, through bound parameters."""
-    register_tables(spark, data_dir)
+    register_tables(spark, data_dir, ["query_runs"])
     return sql_query(spark, FAILED_ON_WAREHOUSE, {"wh": "BI_SHARED_XL", "status": "FAIL"})
 
 
