@@ -158,3 +158,35 @@ SELECT f.query_id, f.warehouse_id, f.start_time, d.created_at, d.dropped_at
 FROM final f JOIN warehouse_defs d ON f.warehouse_id = d.warehouse_id
 WHERE f.start_time < d.created_at OR (d.dropped_at IS NOT NULL AND f.start_time >= d.dropped_at)
 """
+
+
+def warehouse_size_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per warehouse id: final queries that ran at a size other than the warehouse's defined size.
+
+    A difference means the warehouse was resized between those runs and the
+    current definition; ``sizes_seen`` lists the run-time sizes observed.
+    Queries are reduced to one row per (warehouse, size) before the join.
+    """
+    recs = final_records(spark, data_dir).where(F.col("warehouse_id").isNotNull())
+    per_size = recs.groupBy("warehouse_id", "warehouse_size").agg(F.count(F.lit(1)).alias("_runs"))
+    defs = read_table(spark, data_dir, "warehouse_defs").select(
+        "warehouse_id", F.col("warehouse_size").alias("defined_size")
+    )
+    joined = per_size.join(defs, "warehouse_id")
+    other = ~F.col("warehouse_size").eqNullSafe(F.col("defined_size"))
+    return joined.groupBy("warehouse_id", "defined_size").agg(
+        F.sum("_runs").alias("runs"),
+        F.coalesce(F.sum(F.when(other, F.col("_runs"))), F.lit(0)).cast("bigint").alias("other_size_runs"),
+        F.array_sort(F.collect_set("warehouse_size")).alias("sizes_seen"),
+    )
+
+
+WAREHOUSE_SIZE_CHANGES_SQL = f"""
+WITH final AS ({FINAL_RECORDS_SQL})
+SELECT f.warehouse_id, d.warehouse_size AS defined_size, count(*) AS runs,
+       count(*) FILTER (WHERE f.warehouse_size IS DISTINCT FROM d.warehouse_size) AS other_size_runs,
+       list_sort(list_distinct(list(f.warehouse_size))) AS sizes_seen
+FROM final f JOIN warehouse_defs d ON f.warehouse_id = d.warehouse_id
+WHERE f.warehouse_id IS NOT NULL
+GROUP BY f.warehouse_id, d.warehouse_size
+"""

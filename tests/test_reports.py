@@ -16,6 +16,7 @@ CASES = [
     (workload, "user_sessions"),
     (workload, "queue_pressure_hours"),
     (workload, "spill_report"),
+    (workload, "pruning_efficiency"),
     (credits, "warehouse_credit_tree"),
     (credits, "daily_credit_running_total"),
     (credits, "warehouse_hourly_load"),
@@ -28,6 +29,7 @@ CASES = [
     (users, "user_account_quality"),
     (users, "current_warehouse_by_name"),
     (users, "dropped_warehouse_queries"),
+    (users, "warehouse_size_changes"),
     (profiles, "connection_settings_check"),
     (profiles, "profile_latest"),
     (edits, "edit_log_validate"),
