@@ -21,14 +21,17 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataF
     return None
 
 
-def keys_present(big: DataFrame, probe: DataFrame, key: list[str], max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
-    """The distinct ``key`` values of ``probe`` that also occur in ``big``.
+def rows_with_keys(big: DataFrame, keys: DataFrame, key: list[str], max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+    """Rows of ``big`` whose ``key`` occurs in ``keys`` (distinct key rows).
 
-    With few probe keys they are broadcast and filter ``big`` before any
-    shuffle; otherwise both sides are reduced to distinct keys and joined.
+    With few keys they are broadcast and filter ``big`` map-side, so ``big``
+    is never shuffled; otherwise this is a shuffled left semi join.
     """
+    small = broadcast_if_small(keys, max_rows)
+    return big.join(small if small is not None else keys, key, "left_semi")
+
+
+def keys_present(big: DataFrame, probe: DataFrame, key: list[str], max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+    """The distinct ``key`` values of ``probe`` that also occur in ``big``."""
     wanted = probe.select(*key).distinct()
-    small = broadcast_if_small(wanted, max_rows)
-    if small is not None:
-        return big.select(*key).join(small, key, "left_semi").distinct()
-    return wanted.join(big.select(*key).distinct(), key, "left_semi")
+    return rows_with_keys(big.select(*key), wanted, key, max_rows).distinct()

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.functions.time import utc_day
+from gridlens.operators.joins import rows_with_keys
 from gridlens.operators.latest import latest_per_key
 
 PART_COLUMN = "part_day"
@@ -81,7 +82,9 @@ def merge_batch(spark: SparkSession, batch: DataFrame, target: str, label: str |
 def _merge_incoming(spark: SparkSession, incoming: DataFrame, target: str) -> None:
     if _exists(spark, target):
         current = read_history_table(spark, target)
-        hit = current.select("query_id", PART_COLUMN).join(incoming.select("query_id"), "query_id")
+        # Where the batch's queries already live; the batch's ids are broadcast
+        # when their count allows, so the target's ids are filtered, not shuffled.
+        hit = rows_with_keys(current.select("query_id", PART_COLUMN), incoming.select("query_id"), ["query_id"])
         # Partitions that hold a query of the batch, or will receive a new one;
         # each is rewritten whole, so all of its rows are read.  One row per
         # day: a handful for a daily batch.
