@@ -34,6 +34,7 @@ def start_history_stream(
     checkpoint: str,
     files_per_batch: int = 8,
     available_now: bool = True,
+    interval: str = "1 minute",
 ) -> StreamingQuery:
     """Start the ingest stream from Parquet files in ``source_dir`` into ``target``."""
     stream = (
@@ -46,7 +47,7 @@ def start_history_stream(
         merge_batch(batch.sparkSession, batch, target)
 
     writer = stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
 
 

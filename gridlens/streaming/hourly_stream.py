@@ -46,6 +46,7 @@ def start_hourly_stream(
     files_per_batch: int = 8,
     late_limit: str | None = None,
     available_now: bool = True,
+    interval: str = "1 minute",
 ) -> StreamingQuery:
     """Start counting from the Parquet files in ``source_dir``."""
     stream = (
@@ -69,7 +70,7 @@ def start_hourly_stream(
         .foreachBatch(save)
         .option("checkpointLocation", checkpoint)
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
 
 

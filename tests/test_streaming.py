@@ -54,3 +54,38 @@ def test_hourly_stream_counts_distinct_queries(spark, odd_dir, scratch_dir):
     assert_same(first, HOURLY_SQL, odd_dir)
     again = hourly_stream.count_hourly_stream(spark, src, target, ckpt, files_per_batch=2)
     assert_same(again, HOURLY_SQL, odd_dir)
+
+
+def stop_after_first_batch(query):
+    """Stop a continuously triggered stream once its first micro-batch is done."""
+    import time
+
+    deadline = time.time() + 120
+    while not query.recentProgress and time.time() < deadline:
+        time.sleep(0.5)
+    query.stop()
+    assert query.recentProgress, "the first micro-batch did not finish"
+
+
+def test_stream_ingest_survives_a_stop(spark, odd_dir, scratch_dir):
+    src = split_into_files(spark, odd_dir, os.path.join(scratch_dir, "in"), 6, 23)
+    target, ckpt = os.path.join(scratch_dir, "t"), os.path.join(scratch_dir, "c")
+    first = history_stream.start_history_stream(
+        spark, src, target, ckpt, files_per_batch=1, available_now=False, interval="10 minutes"
+    )
+    stop_after_first_batch(first)
+    partial = spark.read.parquet(target).count()
+    out = history_stream.ingest_history_stream(spark, src, target, ckpt, files_per_batch=2)
+    assert 0 < partial < out.count()
+    assert_same(out, LATEST_SQL, odd_dir)
+
+
+def test_hourly_stream_survives_a_stop_without_double_counting(spark, odd_dir, scratch_dir):
+    src = split_into_files(spark, odd_dir, os.path.join(scratch_dir, "in"), 6, 29)
+    target, ckpt = os.path.join(scratch_dir, "t"), os.path.join(scratch_dir, "c")
+    first = hourly_stream.start_hourly_stream(
+        spark, src, target, ckpt, files_per_batch=1, available_now=False, interval="10 minutes"
+    )
+    stop_after_first_batch(first)
+    out = hourly_stream.count_hourly_stream(spark, src, target, ckpt, files_per_batch=2)
+    assert_same(out, HOURLY_SQL, odd_dir)
