@@ -66,7 +66,7 @@ def metered_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "warehouse_meter").dropDuplicates(["warehouse_id", "start_time"])
 
 
-# DuckDB text of the final-records view, shared by the reference SQL of the jobs.
+# DuckDB text of the final-records view, shared by the DuckDB statements that check the jobs.
 FINAL_RECORDS_SQL = (
     "SELECT * FROM query_runs "
     "QUALIFY row_number() OVER (PARTITION BY query_id ORDER BY exported_at DESC) = 1"
