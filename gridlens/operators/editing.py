@@ -68,7 +68,8 @@ def classify_edits(
     schema = target.schema
     all_columns = _column_types(schema)
     editable = _editable(schema, key)
-    e = edits.dropDuplicates(["edit_id"]).withColumn("column", F.lower("column_name"))
+    # Rows with one edit_id are whole copies, so ``distinct`` keeps one of each.
+    e = edits.distinct().withColumn("column", F.lower("column_name"))
     known_rows = keys_present(target, e, key).withColumn("_row_exists", F.lit(True))
     e = e.join(known_rows, key, "left")
     readable = _readable_for_column(F.col("column"), F.col("new_value"), editable)

@@ -62,8 +62,12 @@ def edited_final_records(
 
 
 def metered_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``warehouse_meter`` with each (warehouse_id, start_time) hour once."""
-    return read_table(spark, data_dir, "warehouse_meter").dropDuplicates(["warehouse_id", "start_time"])
+    """``warehouse_meter`` with each (warehouse_id, start_time) hour once.
+
+    Rows equal in warehouse and hour are whole copies, so ``distinct`` removes
+    exactly the repeats, as a hash aggregation that filters can pass through.
+    """
+    return read_table(spark, data_dir, "warehouse_meter").distinct()
 
 
 # DuckDB text of the final-records view, shared by the DuckDB statements that check the jobs.
