@@ -63,3 +63,36 @@ def consecutive_gaps(
         .select(*group, "gap_us")
     )
     return inner.unionByName(crossing)
+
+
+def bucketed_running_sum(
+    df: DataFrame,
+    group: Sequence[str],
+    ts: str,
+    order: Sequence[str],
+    value: str,
+    bucket_micros: int,
+) -> DataFrame:
+    """A running sum of ``value`` per group in time order, split into time buckets.
+
+    Adds ``_bucket`` (bucket number of ``ts``), ``bucket_start`` (the sum of
+    ``value`` over all earlier buckets of the group) and ``running`` (the sum
+    through this row, in ``ts`` then ``order`` order).  Rows are ordered inside
+    a window over (group, bucket); the carry between buckets comes from a
+    window over one row per (group, bucket), so no task holds a whole group.
+    """
+    group = list(group)
+    micros = F.unix_micros(F.col(ts))
+    rows = df.withColumn("_bucket", F.floor(micros / F.lit(bucket_micros)))
+    totals = rows.groupBy(*group, "_bucket").agg(F.sum(value).alias("_bucket_total"))
+    earlier = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    starts = totals.select(
+        *group, "_bucket", F.coalesce(F.sum("_bucket_total").over(earlier), F.lit(0)).alias("bucket_start")
+    )
+    within = (
+        Window.partitionBy(*group, "_bucket")
+        .orderBy(F.col(ts), *[F.col(c) for c in order])
+        .rowsBetween(Window.unboundedPreceding, 0)
+    )
+    joined = rows.join(starts, [*group, "_bucket"])
+    return joined.withColumn("running", F.col("bucket_start") + F.sum(value).over(within))

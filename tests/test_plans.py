@@ -18,6 +18,7 @@ JOBS = [
     (workload, "slow_query_top_per_warehouse"),
     (workload, "query_shape_rollup"),
     (workload, "user_sessions"),
+    (workload, "peak_concurrency"),
     (workload, "query_text_repeats"),
     (credits, "credit_attribution"),
     (credits, "warehouse_idle_credits"),

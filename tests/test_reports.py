@@ -17,6 +17,7 @@ CASES = [
     (workload, "queue_pressure_hours"),
     (workload, "spill_report"),
     (workload, "pruning_efficiency"),
+    (workload, "peak_concurrency"),
     (credits, "warehouse_credit_tree"),
     (credits, "daily_credit_running_total"),
     (credits, "warehouse_hourly_load"),
