@@ -237,3 +237,27 @@ def test_keys_present_with_and_without_broadcast(spark):
     for bound in (0, 100):
         found = sorted(r["k"] for r in keys_present(big, probe, ["k"], max_rows=bound).collect())
         assert found == [1, 3]
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(seed=st.integers(0, 10_000))
+def test_bucketed_running_sum_matches_plain_running_sum(spark, seed):
+    import random
+
+    from gridlens.operators.sequence import bucketed_running_sum
+
+    rng = random.Random(seed)
+    base = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    # Group "hot" holds most rows and spans many buckets; equal instants are common.
+    rows = [
+        ("hot" if rng.random() < 0.7 else rng.choice(["a", "b"]),
+         base + dt.timedelta(minutes=rng.randint(0, 600)), rng.choice([-1, 1]), i)
+        for i in range(120)
+    ]
+    df = spark.createDataFrame(rows, "g string, t timestamp, d int, i int")
+    got = {r["i"]: r["running"] for r in bucketed_running_sum(df, ["g"], "t", ["i"], "d", 3_600_000_000).collect()}
+    expected, totals = {}, {}
+    for g, t, d, i in sorted(rows, key=lambda r: (r[0], r[1], r[3])):
+        totals[g] = totals.get(g, 0) + d
+        expected[i] = totals[g]
+    assert got == expected
