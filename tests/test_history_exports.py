@@ -81,3 +81,36 @@ def test_day_folder_reload_replaces_only_its_days(spark, odd_dir, scratch_dir):
     back = history.read_day_folders(spark, path)
     assert back.count() == records.count()
     assert back.where(F.col("start_day") == F.lit(day)).count() == one_day.count()
+
+
+def test_ingest_quarantines_bad_records_with_reasons(spark, odd_dir, scratch_dir):
+    import datetime as dt
+
+    from gridlens.schemas import QUERY_RUNS
+
+    good = history.read_history_files(spark, os.path.join(odd_dir, "query_runs.parquet")).limit(5)
+    base = good.first().asDict()
+    t0 = dt.datetime(2026, 11, 1, 10, 0, tzinfo=dt.timezone.utc)
+
+    def bad(**changes):
+        row = dict(base, exported_at=t0 + dt.timedelta(days=30))
+        row.update(changes)
+        return tuple(row[f.name] for f in QUERY_RUNS.fields)
+
+    # Made-up defective records for the test.
+    rows = [
+        bad(query_id=None),
+        bad(query_id="q-no-start", start_time=None),
+        bad(query_id="q-no-status", execution_status=None),
+        bad(query_id="q-lower", execution_status="success"),
+        bad(query_id="q-backwards", start_time=t0, end_time=t0 - dt.timedelta(seconds=1)),
+    ]
+    raw = os.path.join(scratch_dir, "raw")
+    good.unionByName(spark.createDataFrame(rows, QUERY_RUNS)).write.parquet(raw)
+    final = history.ingest_query_history(spark, raw, os.path.join(scratch_dir, "final"), os.path.join(scratch_dir, "q"))
+    reasons = sorted(r["reason"] for r in spark.read.parquet(os.path.join(scratch_dir, "q")).collect())
+    assert reasons == ["ends_before_start", "missing_query_id", "missing_start_time", "missing_status", "unknown_status"]
+    first = sorted(final.collect())
+    assert len(first) == good.select("query_id").distinct().count()
+    again = history.ingest_query_history(spark, raw, os.path.join(scratch_dir, "final"), os.path.join(scratch_dir, "q"))
+    assert sorted(again.collect()) == first
