@@ -99,9 +99,9 @@ def cell_patches(
     """One row per edited key: for each of ``columns``, the winning edit of that cell or null.
 
     Each patch column is a struct ``(seq, new_value, edit_id)`` (without
-    ``edit_id`` when the log has none).  Edits that
-    name unknown or key columns or carry unreadable values are dropped first,
-    so they never beat a valid edit.
+    ``edit_id`` when the log has none).  Edits that name unknown or key
+    columns or carry unreadable values are dropped first, so they never beat
+    a valid edit.
     """
     key = list(key)
     editable = _editable(schema, key)
