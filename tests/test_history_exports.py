@@ -114,3 +114,11 @@ def test_ingest_quarantines_bad_records_with_reasons(spark, odd_dir, scratch_dir
     assert len(first) == good.select("query_id").distinct().count()
     again = history.ingest_query_history(spark, raw, os.path.join(scratch_dir, "final"), os.path.join(scratch_dir, "q"))
     assert sorted(again.collect()) == first
+
+
+def test_csv_round_trip_of_events(spark, odd_dir, scratch_dir):
+    events = spark.read.parquet(os.path.join(odd_dir, "events.parquet"))
+    path = os.path.join(scratch_dir, "events-csv")
+    files.export_csv(events, path)
+    back = files.read_csv(spark, path, events.schema)
+    assert back.exceptAll(events).count() == 0 and events.exceptAll(back).count() == 0
