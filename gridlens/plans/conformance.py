@@ -6,11 +6,11 @@ the string, date, math, array/map and JSON functions.  The Spark texts are
 ``*_SPARK``; the ``*_SQL`` constants state the same results in DuckDB SQL.
 
 Two queries are written for scale rather than in their shortest form: the
-band join of suppliers to customers (``SQL_JOIN_THETA_SPARK``) adds an
-equality on a balance bucket so Spark plans a hash join instead of a nested
-loop over every pair, the exact ``BETWEEN`` still deciding each match; and
-the moving window over events (``SQL_WINDOW_FRAME_SPARK``) is split by day
-so that no user's events all land in one task.
+band join of suppliers to customers (``SQL_JOIN_THETA_SPARK``) counts the
+customers in each supplier's band from running counts instead of forming
+supplier-customer pairs; and the moving window over events
+(``SQL_WINDOW_FRAME_SPARK``) is split by day so that no user's events all
+land in one task.
 """
 
 from __future__ import annotations
@@ -50,17 +50,35 @@ WHERE EXISTS (SELECT 1 FROM orders WHERE o_custkey = c_custkey AND o_orderstatus
 """
 SQL_JOIN_SEMI_ANTI_SQL = SQL_JOIN_SEMI_ANTI_SPARK
 
-# Balance buckets of width 100 (twice the band half-width): a supplier's band
-# [b - 50, b + 50] touches at most two buckets, each customer sits in one.
+# The band join only needs a count per supplier, so no pair is formed:
+# customers are reduced to (balance, count) -- a balance held by many
+# customers is one row -- and each supplier adds a low point (b - 50) and a
+# high point (b + 50).  A running count of customers over all values in
+# order, with low points sorted before and high points after customers of an
+# equal balance, gives count(high) - count(low) = customers in [b - 50, b + 50].
+# The running count is computed per balance bucket of width 100, with the
+# customers of earlier buckets carried in from one row per bucket.
 SQL_JOIN_THETA_SPARK = """
-WITH s AS (
-  SELECT s_suppkey, s_acctbal, explode(sequence(CAST(floor((s_acctbal - 50) / 100) AS BIGINT),
-                                                CAST(floor((s_acctbal + 50) / 100) AS BIGINT))) AS bucket
-  FROM supplier WHERE s_acctbal IS NOT NULL),
-c AS (SELECT c_acctbal, CAST(floor(c_acctbal / 100) AS BIGINT) AS bucket FROM customer WHERE c_acctbal IS NOT NULL)
-SELECT s_suppkey, count(*) AS n
-FROM s JOIN c ON s.bucket = c.bucket AND c.c_acctbal BETWEEN s.s_acctbal - 50 AND s.s_acctbal + 50
+WITH c AS (
+  SELECT c_acctbal AS v, count(*) AS w FROM customer WHERE c_acctbal IS NOT NULL GROUP BY c_acctbal),
+pts AS (
+  SELECT CAST(NULL AS BIGINT) AS s_suppkey, v, 1 AS kind, w FROM c
+  UNION ALL SELECT s_suppkey, s_acctbal - 50, 0, 0 FROM supplier WHERE s_acctbal IS NOT NULL
+  UNION ALL SELECT s_suppkey, s_acctbal + 50, 2, 0 FROM supplier WHERE s_acctbal IS NOT NULL),
+b AS (SELECT *, CAST(floor(v / 100) AS BIGINT) AS bucket FROM pts),
+carry AS (
+  SELECT bucket, coalesce(sum(sum(w)) OVER (ORDER BY bucket ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
+         AS before
+  FROM b GROUP BY bucket),
+run AS (
+  SELECT b.s_suppkey, b.kind,
+         carry.before + sum(b.w) OVER (PARTITION BY b.bucket ORDER BY b.v, b.kind
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS upto
+  FROM b JOIN carry ON b.bucket = carry.bucket)
+SELECT s_suppkey, sum(CASE WHEN kind = 2 THEN upto ELSE -upto END) AS n
+FROM run WHERE kind <> 1
 GROUP BY s_suppkey
+HAVING sum(CASE WHEN kind = 2 THEN upto ELSE -upto END) > 0
 """
 SQL_JOIN_THETA_SQL = """
 SELECT s_suppkey, count(*) AS n FROM supplier JOIN customer

@@ -70,3 +70,19 @@ def test_day_split_window_matches_plain_window(spark):
     split = sorted(map(tuple, sql.sql_query(spark, conformance.SQL_WINDOW_FRAME_SPARK).collect()), key=repr)
     plain = sorted(map(tuple, sql.sql_query(spark, PLAIN_WINDOW_FRAME).collect()), key=repr)
     assert split == plain
+
+
+def test_band_count_matches_pairwise_join(spark):
+    import random
+
+    rng = random.Random(9)
+    # Made-up balances: a hot balance shared by many customers, exact band edges and nulls.
+    customers = [(i, rng.choice([0.0, 0.0, 0.0, 49.5, 50.0, -50.0, 150.25, None, rng.uniform(-300, 300)]))
+                 for i in range(300)]
+    suppliers = [(i, rng.choice([0.0, 100.0, -0.5, 99.75, None, rng.uniform(-300, 300)])) for i in range(40)]
+    spark.createDataFrame(customers, "c_custkey bigint, c_acctbal double").createOrReplaceTempView("customer")
+    spark.createDataFrame(suppliers, "s_suppkey bigint, s_acctbal double").createOrReplaceTempView("supplier")
+    pairwise = """SELECT s_suppkey, count(*) AS n FROM supplier JOIN customer
+                  ON c_acctbal BETWEEN s_acctbal - 50 AND s_acctbal + 50 GROUP BY s_suppkey"""
+    counted = sorted(map(tuple, sql.sql_query(spark, conformance.SQL_JOIN_THETA_SPARK).collect()))
+    assert counted == sorted(map(tuple, sql.sql_query(spark, pairwise).collect()))
