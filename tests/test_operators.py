@@ -261,3 +261,37 @@ def test_bucketed_running_sum_matches_plain_running_sum(spark, seed):
         totals[g] = totals.get(g, 0) + d
         expected[i] = totals[g]
     assert got == expected
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(seed=st.integers(0, 10_000))
+def test_consecutive_gaps_match_sorted_differences(spark, seed):
+    import random
+
+    from gridlens.operators.sequence import consecutive_gaps
+
+    rng = random.Random(seed)
+    base = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    # Made-up runs: user "svc" is hot and skips whole days; equal instants occur.
+    rows = [
+        ("svc" if rng.random() < 0.6 else rng.choice(["ana", "bo"]),
+         base + dt.timedelta(days=rng.choice([0, 0, 1, 4, 9]), seconds=rng.randint(0, 3) * 3600), f"q{i:03d}")
+        for i in range(80)
+    ]
+    df = spark.createDataFrame(rows, "u string, t timestamp, q string")
+    got = sorted((r["u"], r["gap_us"]) for r in consecutive_gaps(df, ["u"], "t", "q").collect())
+    expected = []
+    for u in {r[0] for r in rows}:
+        times = sorted((t, q) for uu, t, q in rows if uu == u)
+        expected += [(u, int((b[0] - a[0]).total_seconds()) * 1_000_000) for a, b in zip(times, times[1:])]
+    assert got == sorted(expected)
+
+
+def test_three_level_tree(sales):
+    tree = grouping.group_tree(sales, ["region", "product", "active"], ["qty"]).collect()
+    assert {r["level"] for r in tree} == {1, 2, 3}
+    for level in (1, 2):
+        for parent in (r for r in tree if r["level"] == level):
+            keys = ["region", "product"][:level]
+            kids = [r for r in tree if r["level"] == level + 1 and all(r[k] == parent[k] for k in keys)]
+            assert sum(k["leaf_count"] for k in kids) == parent["leaf_count"]
