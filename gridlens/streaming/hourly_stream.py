@@ -86,9 +86,14 @@ def read_hourly_counts(spark: SparkSession, target: str) -> DataFrame:
 
 
 def count_hourly_stream(
-    spark: SparkSession, source_dir: str, target: str, checkpoint: str, files_per_batch: int = 8
+    spark: SparkSession,
+    source_dir: str,
+    target: str,
+    checkpoint: str,
+    files_per_batch: int = 8,
+    late_limit: str | None = None,
 ) -> DataFrame:
     """Process every file present in ``source_dir`` and return the current counts."""
-    query = start_hourly_stream(spark, source_dir, target, checkpoint, files_per_batch)
+    query = start_hourly_stream(spark, source_dir, target, checkpoint, files_per_batch, late_limit)
     query.awaitTermination()
     return read_hourly_counts(spark, target)

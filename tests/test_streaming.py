@@ -89,3 +89,12 @@ def test_hourly_stream_survives_a_stop_without_double_counting(spark, odd_dir, s
     stop_after_first_batch(first)
     out = hourly_stream.count_hourly_stream(spark, src, target, ckpt, files_per_batch=2)
     assert_same(out, HOURLY_SQL, odd_dir)
+
+
+def test_hourly_stream_with_a_lateness_limit_longer_than_the_data(spark, odd_dir, scratch_dir):
+    src = split_into_files(spark, odd_dir, os.path.join(scratch_dir, "in"), 4, 31)
+    out = hourly_stream.count_hourly_stream(
+        spark, src, os.path.join(scratch_dir, "t"), os.path.join(scratch_dir, "c"), files_per_batch=2,
+        late_limit="3650 days",
+    )
+    assert_same(out, HOURLY_SQL, odd_dir)
