@@ -45,3 +45,15 @@ def test_job_matches_sql(spark, request, which, module, name):
     data_dir = request.getfixturevalue(which)
     df = getattr(module, name)(spark, data_dir)
     assert_same(df, getattr(module, f"{name.upper()}_SQL"), data_dir)
+
+
+def test_rejected_edits_are_quarantined(spark, odd_dir, scratch_dir):
+    import os
+
+    classified = edits.classified_edits(spark, odd_dir)
+    path = os.path.join(scratch_dir, "quarantine")
+    outcomes = edits.validate_edit_log(classified, path).collect()
+    quarantined = spark.read.parquet(path).collect()
+    rejected = sorted(r["edit_id"] for r in outcomes if r["outcome"] not in ("applied", "superseded"))
+    assert rejected and sorted(r["edit_id"] for r in quarantined) == rejected
+    assert {r["outcome"] for r in quarantined} <= {"unknown_column", "key_column", "unknown_row", "bad_value"}
