@@ -1 +1,15 @@
 """Where tables come from: Parquet directories, SQL text, remote databases, export files."""
+
+from gridlens.sources.catalog import register_tables, scan_table
+from gridlens.sources.remote import remote_query, remote_table, settings_from, settings_from_env
+from gridlens.sources.sql import sql_query
+
+__all__ = [
+    "register_tables",
+    "remote_query",
+    "remote_table",
+    "scan_table",
+    "settings_from",
+    "settings_from_env",
+    "sql_query",
+]
