@@ -38,10 +38,12 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_history_table(spark: SparkSession, target: str) -> DataFrame:
+    """The upserted table: query_runs columns, ``export_days`` and ``part_day``."""
     return spark.read.parquet(target)
 
 
 def _fs(spark: SparkSession, path: str):
+    """The Hadoop path and file system for ``path`` (local, HDFS or an object store)."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
