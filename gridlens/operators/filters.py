@@ -7,7 +7,8 @@ into the Parquet scan where the column allows it.
 * Ranges include both ends.
 * Text matching is literal and ignores letter case (both sides lower-cased;
   no trimming, no pattern characters, no Unicode normalization).
-* Date filters compare UTC calendar days of an instant.
+* Date filters compare UTC calendar days of an instant, or wall-clock days
+  of a TIMESTAMP_NTZ column.
 * Null matches only a null test, or a set that includes null.
 """
 
@@ -39,19 +40,30 @@ def filter_number(column: str, op: str, *operands: object) -> Column:
     return ops[op]
 
 
-def filter_date(column: str, op: str, *days: dt.date | str) -> Column:
-    """Days in UTC: ``on``, ``before``, ``after`` or ``between`` (both ends included)."""
+def filter_date(column: str, op: str, *days: dt.date | str, wall_clock: bool = False) -> Column:
+    """Days: ``on``, ``before``, ``after`` or ``between`` (both ends included).
+
+    Instants (TIMESTAMP) are compared in UTC days.  With ``wall_clock=True``
+    the column holds wall-clock times (TIMESTAMP_NTZ) and is compared with
+    wall-clock day boundaries, whatever the session time zone.
+    """
     c = F.col(column)
     one_day = dt.timedelta(days=1)
     starts = [utc_instant(d) for d in days]
+
+    def at(moment: dt.datetime) -> Column:
+        if wall_clock:
+            return F.lit(moment.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
+        return F.lit(moment)
+
     if op == "on":
-        return (c >= F.lit(starts[0])) & (c < F.lit(starts[0] + one_day))
+        return (c >= at(starts[0])) & (c < at(starts[0] + one_day))
     if op == "before":
-        return c < F.lit(starts[0])
+        return c < at(starts[0])
     if op == "after":
-        return c >= F.lit(starts[0] + one_day)
+        return c >= at(starts[0] + one_day)
     if op == "between":
-        return (c >= F.lit(starts[0])) & (c < F.lit(starts[1] + one_day))
+        return (c >= at(starts[0])) & (c < at(starts[1] + one_day))
     raise ValueError(f"unknown date filter {op!r}")
 
 

@@ -295,3 +295,15 @@ def test_three_level_tree(sales):
             keys = ["region", "product"][:level]
             kids = [r for r in tree if r["level"] == level + 1 and all(r[k] == parent[k] for k in keys)]
             assert sum(k["leaf_count"] for k in kids) == parent["leaf_count"]
+
+
+def test_wall_clock_day_filter_ignores_the_session_time_zone(spark, sales):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        on_day = sales.where(filters.filter_date("sold_at", "on", "2024-01-01", wall_clock=True))
+        assert ids(on_day) == [1, 2]
+        between = sales.where(filters.filter_date("sold_at", "between", "2024-01-02", "2024-02-29", wall_clock=True))
+        assert ids(between) == [3, 5]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
