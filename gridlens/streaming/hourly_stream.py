@@ -10,7 +10,11 @@ and the current table is the newest count per key
 (``read_hourly_counts``).
 
 Lateness: with ``late_limit=None`` no record is ever dropped, and the state
-keeps every key.  Given a limit such as ``"11 days"``, a watermark on
+keeps every key; for state that large, start the session with
+``spark.sql.streaming.stateStore.providerClass`` set to
+``org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider``
+so keys live on local disk rather than in executor memory (the provider is
+fixed by the first run of a checkpoint).  Given a limit such as ``"11 days"``, a watermark on
 ``start_time`` lets Spark drop state for windows older than the limit, and
 records that arrive later than that are ignored.
 """
