@@ -98,3 +98,17 @@ def test_hourly_stream_with_a_lateness_limit_longer_than_the_data(spark, odd_dir
         late_limit="3650 days",
     )
     assert_same(out, HOURLY_SQL, odd_dir)
+
+
+def test_hourly_stream_on_the_rocksdb_state_store(spark, odd_dir, scratch_dir):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        src = split_into_files(spark, odd_dir, os.path.join(scratch_dir, "in"), 3, 37)
+        out = hourly_stream.count_hourly_stream(
+            spark, src, os.path.join(scratch_dir, "t"), os.path.join(scratch_dir, "c"), files_per_batch=2
+        )
+        assert_same(out, HOURLY_SQL, odd_dir)
+    finally:
+        spark.conf.set(key, before)
