@@ -69,9 +69,28 @@ QUALIFY row_number() OVER (PARTITION BY query_id ORDER BY exported_at DESC) = 1
 """
 
 
+EXPORT_DAY = "export_day"
+
+
+def stage_by_export_day(spark: SparkSession, records: DataFrame, path: str) -> DataFrame:
+    """Write ``records`` once, one folder per UTC export day, and read them back from there.
+
+    A daily batch is then one folder, read by partition pruning, instead of a
+    filter over the whole feed for every batch.
+    """
+    records.withColumn(EXPORT_DAY, utc_day("exported_at")).write.mode("errorifexists").partitionBy(
+        EXPORT_DAY
+    ).parquet(path)
+    return spark.read.parquet(path)
+
+
+def _day_of(records: DataFrame):
+    return F.col(EXPORT_DAY) if EXPORT_DAY in records.columns else utc_day("exported_at")
+
+
 def export_days(records: DataFrame) -> list:
     """The UTC export days of the records, oldest first (one value per day of the feed)."""
-    days = records.select(utc_day("exported_at").alias("d")).distinct().orderBy("d")
+    days = records.select(_day_of(records).alias("d")).distinct().orderBy("d")
     return [r[0] for r in days.collect()]
 
 
@@ -79,22 +98,26 @@ def merge_daily_batches(spark: SparkSession, records: DataFrame, target: str) ->
     """Merge ``records`` into ``target`` one UTC export day at a time, oldest first.
 
     Days already marked as merged are skipped, so a stopped run resumes at
-    the first unmerged day; re-merging a day changes nothing anyway.
+    the first unmerged day; re-merging a day changes nothing anyway.  Records
+    staged by ``stage_by_export_day`` are read one day folder per batch.
     """
     done = merged_batches(spark, target)
+    day_of = _day_of(records)
     for day in export_days(records):
         label = day.isoformat()
         if label in done:
             continue
-        batch = records.where(utc_day("exported_at") == F.lit(day))
+        batch = records.where(day_of == F.lit(day)).select(*QUERY_RUNS.names)
         merge_batch(spark, batch, target, label)
     return read_history_table(spark, target)
 
 
 def query_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily export batches upserted into an empty target; one row per query."""
+    base = fresh_work_path(spark, "merge")
     records = read_history_files(spark, table_path(data_dir, "query_runs"))
-    target = merge_daily_batches(spark, records, fresh_work_path(spark, "merge-target"))
+    staged = stage_by_export_day(spark, records, f"{base}/batches")
+    target = merge_daily_batches(spark, staged, f"{base}/target")
     return target.select(
         "query_id",
         "execution_status",
