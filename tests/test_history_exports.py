@@ -122,3 +122,14 @@ def test_csv_round_trip_of_events(spark, odd_dir, scratch_dir):
     files.export_csv(events, path)
     back = files.read_csv(spark, path, events.schema)
     assert back.exceptAll(events).count() == 0 and events.exceptAll(back).count() == 0
+
+
+def test_staged_batches_keep_every_row_and_prune_by_day(spark, odd_dir, scratch_dir):
+    records = history.read_history_files(spark, os.path.join(odd_dir, "query_runs.parquet"))
+    staged = history.stage_by_export_day(spark, records, os.path.join(scratch_dir, "staged"))
+    days = history.export_days(staged)
+    assert days == history.export_days(records)
+    assert staged.drop(history.EXPORT_DAY).exceptAll(records).count() == 0 and staged.count() == records.count()
+    one = staged.where(F.col(history.EXPORT_DAY) == F.lit(days[0]))
+    plan = one._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(export_day" in plan
