@@ -4,8 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridlens.session import fresh_work_path
+from gridlens.sinks.files import snapshot
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
     """`<data_dir>/<name>.parquet`, reduced to `columns` when any are given."""
     table = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
     return table.select(*columns) if columns else table
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """`df` written once under the shared work folder and read from there.
+
+    Later steps don't repeat the work when an executor is lost, and Spark plans them by the table's real size.
+    """
+    return snapshot(df, fresh_work_path(df.sparkSession, name))
