@@ -19,39 +19,35 @@ from gridlens.llm.tables import read_table, saved
 
 WINDOW = 13
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 #: Low bits of a fingerprint that hold its position; the others hold the hash.
 POSITION_BITS = 26
 
 
 def words(text: str) -> Column:
-    return F.array_remove(F.split(F.translate(text, UPPER, LOWER), GAP), "")
-
-
-def _shifted(values: Column, other: Column, by: int, combine) -> Column:
-    """`combine(values[i], other[i + by])` for every i that has both."""
-    rest = F.slice(other, F.lit(by + 1), F.greatest(F.size(other) - by, F.lit(0)))
-    return F.zip_with(F.slice(values, F.lit(1), F.size(rest)), rest, combine)
+    ascii_only = F.octet_length(text) == F.length(text)
+    lowered = F.when(ascii_only, F.lower(text)).otherwise(F.translate(text, UPPER, LOWER))
+    return F.array_remove(F.split(lowered, GAP), "")
 
 
 def with_fingerprints(texts: DataFrame, span: int, out: str = "print") -> DataFrame:
     """One row per fingerprint of the `words` of each row; texts that share `span` words share a fingerprint.
 
-    `print` has the hash in its high bits and the position in the low POSITION_BITS. Texts under `span` words have none.
+    `print` has the hash in its high bits and the position in the low POSITION_BITS. At a text's end,
+    grams and windows are cut short; that adds a few fingerprints and takes none away.
     """
-    gram = 1 << max((span - 1).bit_length() - 1, 0) if span > 1 else 1
+    gram = (span + 1) // 2
     window = span - gram + 1
-    texts = texts.where(F.size("words") >= span).withColumn("__grams", F.transform("words", lambda w: F.xxhash64(w)))
-    for by in (1 << i for i in range(gram.bit_length() - 1)):
-        texts = texts.withColumn("__grams", _shifted(F.col("__grams"), F.col("__grams"), by, lambda a, b: F.xxhash64(a, b)))
-    place = F.transform("__grams", lambda h, i: F.shiftleft(F.shiftright(h, POSITION_BITS), POSITION_BITS) + i)
-    texts = texts.withColumn("__grams", place)
-    width = 1
-    while width < window:
-        by = min(width, window - width)
-        texts = texts.withColumn("__grams", _shifted(F.col("__grams"), F.col("__grams"), by, lambda a, b: F.least(a, b)))
-        width += by
+
+    def ahead(values: str, at: Column, n: int) -> list[Column]:
+        return [F.get(values, at + i) for i in range(1, n)]
+
+    def gram_hash(word: Column, at: Column) -> Column:
+        return F.shiftleft(F.shiftright(F.xxhash64(word, *ahead("words", at, gram)), POSITION_BITS), POSITION_BITS) + at
+
+    texts = texts.withColumn("__grams", F.transform("words", gram_hash))
+    if window > 1:
+        texts = texts.withColumn("__grams", F.transform("__grams", lambda gram, at: F.least(gram, *ahead("__grams", at, window))))
     return texts.withColumn(out, F.explode(F.array_distinct("__grams"))).drop("__grams")
 
 
@@ -90,8 +86,11 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id
     aligned = saved(hits[0].distinct(), "benchmark-hits")
     candidates = aligned.groupBy(key).agg(F.collect_list(F.struct("item", "span", "shift")).alias("hits"))
     compared = (
-        docs.select(key, text).join(candidates, key).select(key, words(text).alias("doc_words"), F.explode("hits").alias("hit"))
-        .select(key, "doc_words", "hit.*").join(items.select("item", "words", "ids"), "item")
+        docs.select(key, text)
+        .join(candidates, key)
+        .select(key, words(text).alias("doc_words"), "hits")
+        .select(key, "doc_words", F.inline("hits"))
+        .join(items.select("item", "words", "ids"), "item")
     )
     first = F.greatest(F.lit(0), -F.col("shift"))
     last = F.least(F.size("words"), F.size("doc_words") - F.col("shift")) - F.col("span")
@@ -101,7 +100,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id
         return F.slice("words", at + 1, F.col("span")) == F.slice("doc_words", (at + F.col("shift") + 1).cast("int"), F.col("span"))
 
     runs = F.transform(F.filter(places, agrees), lambda at: F.struct((at + F.col("shift")).alias("start"), (at + F.col("shift") + F.col("span")).alias("end")))
-    found = compared.select(key, "ids", runs.alias("runs")).where(F.size("runs") > 0)
+    found = compared.select(key, "ids", runs.alias("runs"))
     covered = F.aggregate(
         F.array_sort(F.flatten(F.collect_list("runs"))),
         F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("end")),
@@ -111,7 +110,8 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id
         ),
         lambda done: done.n,
     )
-    return found.groupBy(key).agg(covered.alias("n_hit"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("ids")))).alias("items"))
+    ids = F.collect_list(F.when(F.size("runs") > 0, F.col("ids")))
+    return found.groupBy(key).agg(covered.alias("n_hit"), F.array_sort(F.array_distinct(F.flatten(ids))).alias("items")).where("n_hit > 0")
 
 
 def with_contamination(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", share: int = 20) -> DataFrame:
@@ -120,7 +120,7 @@ def with_contamination(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id
     Contaminated documents have at least one word in `share` inside a passage.
     """
     found = benchmark_passages(docs, benchmark, key, text)
-    count = F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+    count = F.coalesce(F.size(F.array_remove(F.split(text, GAP), "")), F.lit(0)).cast("long")
     rows = docs.select(key, count.alias("n_words")).join(found, key, "left")
     hit = F.coalesce("n_hit", F.lit(0).cast("long"))
     return rows.select(
