@@ -25,14 +25,15 @@ from pyspark.sql import functions as F
 
 from gridlens.llm.components import connected_components
 from gridlens.llm.shingles import mixed, shingle_sets
+from gridlens.llm.stars import blocks_of_shared_keys, first_of_group
 from gridlens.llm.tables import read_table, saved
 
 BANDS, ROWS = 32, 5
 SKETCH_BITS = 256
 #: The sketch may understate a similarity; pairs this far below the threshold are still compared in full.
 MARGIN = 0.3
-#: Sets and shingles that a block holds about.
-BLOCK_SETS, BLOCK_SHINGLES = 400, 1_000_000
+#: Shingles that a block holds about.
+BLOCK_SHINGLES = 1_000_000
 #: Characters whose shingles are sampled at a time.
 TEXT_BLOCK = 1_000_000
 FEATURES = "struct<n_shingles: bigint, set_id: binary, bands: array<bigint>, sketch: binary>"
@@ -115,26 +116,7 @@ def linked_groups(texts: list[str], sketches: list[bytes], size: int, threshold:
     both = both.astype(np.int64)
     union = count[:, None] + count[None] - both
     link = near & (threshold.denominator * both >= threshold.numerator * union) & (both > 0)
-    np.fill_diagonal(link, True)
-    group = np.arange(len(texts))
-    while True:
-        least = np.where(link, group[None], len(texts)).min(axis=1)
-        if (least == group).all():
-            return group
-        group = least
-
-
-def _with_blocks(stars: DataFrame) -> DataFrame:
-    """`stars` (center, id, n_shingles) with the block of each row; members of a star meet in at least one block."""
-    total = stars.agg(F.count("*").alias("n"), F.coalesce(F.sum("n_shingles"), F.lit(0)).alias("shingles")).first()
-    packs = max(1, total["n"] // BLOCK_SETS, total["shingles"] // BLOCK_SHINGLES)
-    sizes = stars.groupBy("center").agg(F.greatest(F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).alias("parts"))
-    part = F.pmod(F.xxhash64("id"), "parts")
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
-    split = stars.join(sizes, "center").withColumn("part", part).withColumn("other", other)
-    pack = F.pmod(F.xxhash64("center"), F.lit(packs))
-    pair = F.when(F.col("parts") > 1, F.concat_ws("-", "center", F.least("part", "other"), F.greatest("part", "other"))).otherwise(pack.cast("string"))
-    return split.select(pair.alias("block"), "id").distinct()
+    return first_of_group(len(texts), *np.nonzero(np.triu(link, 1)))
 
 
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5, threshold: str = "0.8") -> DataFrame:
@@ -152,10 +134,8 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     sets = saved(docs.select(F.col(key).alias("id"), features(text).alias("f")).select("id", "f.*"), "shingle-sets")
     first = saved(sets.where("n_shingles > 0").groupBy("set_id").agg(F.min("id").alias("first")), "equal-sets")
     distinct = sets.join(first.select(F.col("first").alias("id")), "id", "left_semi")
-    members = distinct.select(F.explode("bands").alias("band"), "id", "n_shingles")
-    centers = members.groupBy("band").agg(F.min("id").alias("center"), F.count("*").alias("n")).where("n > 1")
-    stars = saved(members.join(centers, "band").select("center", "id", "n_shingles").distinct(), "stars")
-    blocks = saved(_with_blocks(stars), "blocks")
+    members = distinct.select(F.explode("bands").alias("key"), "id")
+    blocks = blocks_of_shared_keys(members, sets.select("id", F.col("n_shingles").alias("size")), BLOCK_SHINGLES)
 
     def compare(rows: pa.Table) -> pa.Table:
         ids = rows["id"].to_numpy()
