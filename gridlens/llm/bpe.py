@@ -29,9 +29,11 @@ WORD_END = "</w>"
 NO_PAIR = np.iinfo(np.int64).max
 POSITION_BITS = 32
 #: Chunks remembered per worker; the memory is emptied when it is full.
-REMEMBERED = 500_000
+REMEMBERED = 300_000
+#: Texts that are encoded and decoded at a time.
+SLICE = 500
 #: Characters of text whose words are held at a time.
-BLOCK_CHARS = 2_000_000
+BLOCK_CHARS = 1_000_000
 #: Separators that str.split() takes for white space and the tokenizer doesn't.
 NOT_SPACE = ("\x1c", "\x1d", "\x1e", "\x1f")
 SPACE_RUN = regex.compile(r"[^\t-\r \x85\p{Z}]+")
@@ -203,31 +205,24 @@ class Encoder:
         return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens), " ")
 
 
-def word_codec(spark: SparkSession, tokenizer: str):
-    """Two column functions, `encode(text) -> array<int>` and `decode(ids) -> string`, for a tokenizer file.
-
-    The vocabulary, whose size doesn't depend on the data, is read here and broadcast.
-    """
-    shared = spark.sparkContext.broadcast(Encoder(WordBpe.from_file(tokenizer)))
-
-    @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        return shared.value.encode(texts)
-
-    @F.arrow_udf("string")
-    def decode(ids: pa.Array) -> pa.Array:
-        return shared.value.decode(ids)
-
-    return encode, decode
-
-
 def with_tokens(docs: DataFrame, tokenizer: str, text: str | Column = "text", ids: str = "ids", decoded: str = "decoded") -> DataFrame:
-    """`docs` with the token ids of each text and the text that they decode to.
+    """`docs` with the token ids of each text and the text that those ids decode to.
 
-    The two columns are added, or replace columns of their names; all others stay as they are.
+    The two columns are added, or replace columns of their names; all others stay as they are. The vocabulary, whose
+    size doesn't depend on the data, is read here and broadcast.
     """
-    encode, decode = word_codec(docs.sparkSession, tokenizer)
-    return docs.withColumn(ids, encode(text)).withColumn(decoded, decode(ids))
+    shared = docs.sparkSession.sparkContext.broadcast(Encoder(WordBpe.from_file(tokenizer)))
+
+    @F.arrow_udf("struct<ids: array<int>, decoded: string>")
+    def recode(texts: pa.Array) -> pa.Array:
+        codec, parts = shared.value, []
+        for start in range(0, max(len(texts), 1), SLICE):
+            found = codec.encode(texts[start : start + SLICE])
+            parts.append(pa.StructArray.from_arrays([found, codec.decode(found)], ["ids", "decoded"]))
+        return pa.concat_arrays(parts)
+
+    both = "__tokens"
+    return docs.withColumn(both, recode(text)).withColumns({ids: F.col(f"{both}.ids"), decoded: F.col(f"{both}.decoded")}).drop(both)
 
 
 def document_token_digests(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
