@@ -1,37 +1,10 @@
-"""Joins with a size-checked broadcast.
-
-A side is broadcast only after counting that it holds at most ``max_rows``
-rows (the count stops after ``max_rows + 1``).  Above the bound the caller
-gets ``None`` and plans a shuffle join instead, so nothing that grows with
-the data is ever broadcast unchecked.
-"""
+"""Joins on keys. Spark broadcasts a side only when it measures it under its own size threshold."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-DEFAULT_MAX_ROWS = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame | None:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``None``."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return None
-
-
-def rows_with_keys(big: DataFrame, keys: DataFrame, key: list[str], max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
-    """Rows of ``big`` whose ``key`` occurs in ``keys`` (distinct key rows).
-
-    With few keys they are broadcast and filter ``big`` map-side, so ``big``
-    is never shuffled; otherwise this is a shuffled left semi join.
-    """
-    small = broadcast_if_small(keys, max_rows)
-    return big.join(small if small is not None else keys, key, "left_semi")
 
 
-def keys_present(big: DataFrame, probe: DataFrame, key: list[str], max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+def keys_present(big: DataFrame, probe: DataFrame, key: list[str]) -> DataFrame:
     """The distinct ``key`` values of ``probe`` that also occur in ``big``."""
-    wanted = probe.select(*key).distinct()
-    return rows_with_keys(big.select(*key), wanted, key, max_rows).distinct()
+    return probe.select(*key).distinct().join(big.select(*key), key, "left_semi")

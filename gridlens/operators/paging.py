@@ -23,6 +23,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridlens.session import fresh_work_path
+from gridlens.sinks.files import snapshot
+
 Sort = Sequence[tuple[str, str]]
 
 
@@ -84,8 +87,8 @@ def page_assign(
 ) -> DataFrame:
     """Every row with ``row_no`` (1-based position in the order) and ``page_no``.
 
-    The sorted, range-partitioned rows are checkpointed to the session's
-    checkpoint directory, so range boundaries are sampled once and every later
+    The sorted, range-partitioned rows are saved once under the shared work
+    folder, so range boundaries are sampled once and every later
     read sees the same partitions; positions are then a partition offset plus
     the position within the partition.  Only one row per partition, the
     partition count, is gathered for the offsets, and it is broadcast back.
@@ -97,8 +100,8 @@ def page_assign(
     stable = ordered.withColumn("_part", F.spark_partition_id()).withColumn(
         "_in_part", F.monotonically_increasing_id()
     )
-    # Reliable checkpoint: survives the loss of executors, unlike a local one.
-    stable = stable.checkpoint(eager=True)
+    # Written to shared storage, so every later read sees the same partitions, also after an executor is lost.
+    stable = snapshot(stable, fresh_work_path(df.sparkSession, "numbering"))
     counts = stable.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))

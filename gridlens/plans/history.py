@@ -15,7 +15,7 @@ from gridlens.functions.time import MICROS_PER_HOUR, utc_day, whole_seconds_betw
 from gridlens.plans.tables import FINAL_RECORDS_SQL, latest_records, table_path
 from gridlens.schemas import QUERY_RUNS
 from gridlens.session import fresh_work_path
-from gridlens.sinks.history_table import merge_batch, merged_batches, read_history_table
+from gridlens.sinks.history_table import compact, merge_batch, merged_batches, read_history_table
 
 STATUSES = ("SUCCESS", "FAIL", "INCIDENT", "RUNNING", "QUEUED")
 LATE_AFTER_MICROS = 24 * MICROS_PER_HOUR
@@ -78,7 +78,8 @@ def stage_by_export_day(spark: SparkSession, records: DataFrame, path: str) -> D
     A daily batch is then one folder, read by partition pruning, instead of a
     filter over the whole feed for every batch.
     """
-    records.withColumn(EXPORT_DAY, utc_day("exported_at")).write.mode("errorifexists").partitionBy(
+    staged = records.withColumn(EXPORT_DAY, utc_day("exported_at")).hint("rebalance", EXPORT_DAY)
+    staged.write.mode("errorifexists").partitionBy(
         EXPORT_DAY
     ).parquet(path)
     return spark.read.parquet(path)
@@ -109,6 +110,7 @@ def merge_daily_batches(spark: SparkSession, records: DataFrame, target: str) ->
             continue
         batch = records.where(day_of == F.lit(day)).select(*QUERY_RUNS.names)
         merge_batch(spark, batch, target, label)
+    compact(spark, target)
     return read_history_table(spark, target)
 
 

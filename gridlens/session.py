@@ -2,13 +2,11 @@
 
 Jobs that must cut lineage or save an intermediate table write under the
 folder the cluster names in ``spark.checkpoint.dir``.  On a cluster that
-setting has to point at shared storage; only a local-mode session without
-the setting gets a private temporary folder.
+setting has to point at shared storage.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -50,26 +48,14 @@ def build_session(
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and saved intermediate tables.
 
-    Read from ``spark.checkpoint.dir``.  A local-mode session without it gets
-    a fresh temporary folder, which becomes the context's checkpoint folder;
-    any other session without it is refused, because a machine-local folder
-    is not visible to the executors of a cluster.
+    Read from ``spark.checkpoint.dir``, or else from the context's checkpoint
+    folder.  Without either it fails: a machine-local folder would not be
+    visible to the executors of a cluster.
     """
-    sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if root:
-        if not sc.getCheckpointDir():
-            sc.setCheckpointDir(root)
-        return root.rstrip("/")
-    if sc.getCheckpointDir():
-        return sc.getCheckpointDir().rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at storage shared by all executors"
-        )
-    root = tempfile.mkdtemp(prefix="gridlens-checkpoint-")
-    sc.setCheckpointDir(root)
-    return root
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root:
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at storage shared by all executors")
+    return root.rstrip("/")
 
 
 def fresh_work_path(spark: SparkSession, name: str) -> str:

@@ -1,119 +1,99 @@
-"""An upserted table of the latest record per query, partitioned by day.
-
-Layout: Parquet partitioned by ``part_day``, the UTC start day of the first
-record merged for a query.  A query never moves to another partition, so a
-merge only rewrites the partitions that hold the batch's queries, found by
-joining the batch's ids with the target's ``(query_id, part_day)`` columns.
-Query history arrives at most a few days late, so a daily batch touches a
-handful of partitions however large the table grows.
-
-A merge keeps, per query, the record with the greatest ``exported_at`` of
-the target row and the batch (rows equal in query and export time are
-copies), and the union of the export days seen (``export_days``).  Merging
-is idempotent: merging a batch twice, or after a failure between the data
-commit and the progress marker, gives the same table.  Rewritten partitions
-are replaced with dynamic partition overwrite, which commits the new files
-of each partition together.
-
-Progress markers (one empty file per merged batch, named by its label) live
-in ``<target>/_batches``, which Spark ignores when reading the table.
+"""A table of the latest record per query, kept up to date by batches that never rewrite what is there.
+
+Each batch is reduced to its latest record per query and written to a folder of its own under ``<target>/parts``. A
+manifest lists the folders that make up the table and the labels of the merged batches; it is written last, under
+the next free version number, so a batch is either wholly in the table or not at all. A merge that stops before its
+manifest leaves an unlisted folder, which no reader sees.
+
+Readers take, per query, the record with the greatest ``exported_at`` over the listed folders, and the union of the
+export days seen (``export_days``). So the order of the batches doesn't matter, and merging one twice changes nothing.
+Every ``COMPACT_AT`` batches the folders are compacted into one with a row per query. Older folders stay for readers
+that still use an earlier manifest. One writer merges at a time; a second one fails on the version number.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.functions.time import utc_day
-from gridlens.operators.joins import rows_with_keys
-from gridlens.operators.latest import latest_per_key
 
-PART_COLUMN = "part_day"
 DAYS_COLUMN = "export_days"
+COMPACT_AT = 32
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _fs(spark, path)
-    return fs.exists(p)
+def _fs(spark: SparkSession, path: str):
+    """The Hadoop path and file system for ``path`` (local, HDFS or an object store)."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def read_history_table(spark: SparkSession, target: str) -> DataFrame:
-    """The upserted table: query_runs columns, ``export_days`` and ``part_day``."""
-    return spark.read.parquet(target)
+def _manifest(spark: SparkSession, target: str) -> dict:
+    """The newest manifest: its ``version``, the table's ``folders`` and the merged ``labels``."""
+    folder, fs = _fs(spark, f"{target}/manifests")
+    names = [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
+    versions = [int(n.removesuffix(".json")) for n in names if n.endswith(".json")]
+    if not versions:
+        return {"version": 0, "folders": [], "labels": []}
+    text = spark.read.text(f"{target}/manifests/{max(versions)}.json", wholetext=True).first()[0]
+    return json.loads(text)
 
 
-def _fs(spark: SparkSession, path: str):
-    """The Hadoop path and file system for ``path`` (local, HDFS or an object store)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+def _commit(spark: SparkSession, target: str, manifest: dict) -> None:
+    """Write the manifest beside its final name, then rename it, which fails if that version exists."""
+    name = f"{target}/manifests/{manifest['version']}.json"
+    draft, fs = _fs(spark, f"{name}.{uuid.uuid4().hex}.draft")
+    out = fs.create(draft, False)
+    out.write(bytearray(json.dumps(manifest).encode()))
+    out.close()
+    final, _ = _fs(spark, name)
+    if fs.exists(final) or not fs.rename(draft, final):
+        raise RuntimeError(f"another writer has committed version {manifest['version']} of {target}")
 
 
 def merged_batches(spark: SparkSession, target: str) -> set[str]:
     """Labels of the batches already merged into ``target``."""
-    markers, fs = _fs(spark, f"{target}/_batches")
-    if not fs.exists(markers):
-        return set()
-    return {status.getPath().getName() for status in fs.listStatus(markers)}
+    return set(_manifest(spark, target)["labels"])
 
 
-def _mark_merged(spark: SparkSession, target: str, label: str) -> None:
-    """Record a merged batch as an empty marker file named by its label."""
-    marker, fs = _fs(spark, f"{target}/_batches/{label}")
-    fs.create(marker, True).close()
+def _latest(records: DataFrame) -> DataFrame:
+    """One row per query: its latest record and all its export days."""
+    columns = [c for c in records.columns if c not in ("query_id", DAYS_COLUMN)]
+    merged = records.groupBy("query_id").agg(
+        F.max_by(F.struct(*columns), "exported_at").alias("_record"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list(DAYS_COLUMN)))).alias(DAYS_COLUMN),
+    )
+    return merged.select("query_id", "_record.*", DAYS_COLUMN)
+
+
+def _add(spark: SparkSession, rows: DataFrame, target: str, manifest: dict, keep: list[str], labels: list[str]) -> None:
+    folder = f"parts/{uuid.uuid4().hex}"
+    rows.write.mode("errorifexists").parquet(f"{target}/{folder}")
+    _commit(spark, target, {"version": manifest["version"] + 1, "folders": [*keep, folder], "labels": labels})
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, target: str, label: str | None = None) -> None:
     """Upsert the records of ``batch`` (query_runs columns) into ``target``."""
-    days = batch.groupBy("query_id").agg(F.collect_set(utc_day("exported_at")).alias(DAYS_COLUMN))
-    incoming = (
-        latest_per_key(batch, ["query_id"], "exported_at")
-        .join(days, "query_id")
-        .withColumn(PART_COLUMN, utc_day("start_time"))
-    )
-    # One batch of records, read by two jobs below; cached so the source is scanned once.
-    incoming = incoming.persist()
-    try:
-        _merge_incoming(spark, incoming, target)
-    finally:
-        incoming.unpersist()
-    if label is not None:
-        _mark_merged(spark, target, label)
-
-
-def _merge_incoming(spark: SparkSession, incoming: DataFrame, target: str) -> None:
-    if _exists(spark, target):
-        current = read_history_table(spark, target)
-        # Where the batch's queries already live; the batch's ids are broadcast
-        # when their count allows, so the target's ids are filtered, not shuffled.
-        hit = rows_with_keys(current.select("query_id", PART_COLUMN), incoming.select("query_id"), ["query_id"])
-        # Partitions that hold a query of the batch, or will receive a new one;
-        # each is rewritten whole, so all of its rows are read.  One row per
-        # day: a handful for a daily batch.
-        days = hit.select(PART_COLUMN).union(incoming.select(PART_COLUMN)).distinct()
-        touched = [r[0] for r in days.collect()]
-        old = current.where(F.col(PART_COLUMN).isin(touched))
-        both = old.withColumn("_new", F.lit(False)).unionByName(
-            incoming.select(*old.columns).withColumn("_new", F.lit(True))
-        )
-    else:
-        both = incoming.withColumn("_new", F.lit(True))
-    record_cols = [c for c in both.columns if c not in ("query_id", PART_COLUMN, DAYS_COLUMN, "_new")]
-    # One aggregation per query: its latest record (copies tie harmlessly), the
-    # partition it already has (stored rows sort before new ones), and the union
-    # of its export days.
-    merged = both.groupBy("query_id").agg(
-        F.max_by(F.struct(*record_cols), "exported_at").alias("_record"),
-        F.min(F.struct("_new", PART_COLUMN)).getField(PART_COLUMN).alias(PART_COLUMN),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list(DAYS_COLUMN)))).alias(DAYS_COLUMN),
-    )
-    merged = merged.select("query_id", "_record.*", DAYS_COLUMN, PART_COLUMN)
-    (
-        # Rebalance lets adaptive execution split a large day over several writers
-        # and merge small days, instead of one task per day.
-        merged.hint("rebalance", PART_COLUMN)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PART_COLUMN)
-        .parquet(target)
-    )
+    manifest = _manifest(spark, target)
+    labels = sorted({*manifest["labels"], *([label] if label else [])})
+    rows = _latest(batch.withColumn(DAYS_COLUMN, F.array(utc_day("exported_at"))))
+    _add(spark, rows, target, manifest, manifest["folders"], labels)
+    if len(manifest["folders"]) + 1 >= COMPACT_AT:
+        compact(spark, target)
+
+
+def compact(spark: SparkSession, target: str) -> None:
+    """Write the table anew as one folder with a row per query, and make that the newest version."""
+    manifest = _manifest(spark, target)
+    if len(manifest["folders"]) > 1:
+        _add(spark, read_history_table(spark, target), target, manifest, [], manifest["labels"])
+
+
+def read_history_table(spark: SparkSession, target: str) -> DataFrame:
+    """The newest version of the table: query_runs columns and ``export_days``, one row per query."""
+    folders = _manifest(spark, target)["folders"]
+    rows = spark.read.parquet(*(f"{target}/{f}" for f in folders))
+    return rows if len(folders) == 1 else _latest(rows)

@@ -1,45 +1,21 @@
 """Distinct queries started per warehouse and hour, counted from a stream of export files.
 
-Spark's streaming deduplication keeps each (warehouse, hour, query) key in
-the state store once, so repeated and superseded records of a query count
-once per hour window; the count per window is a streaming aggregation over
-the deduplicated keys in update mode.  Every micro-batch's updated counts
-are written to ``<target>/batch_id=<n>`` with dynamic partition overwrite,
-so a replayed micro-batch rewrites its own folder instead of adding rows,
-and the current table is the newest count per key
-(``read_hourly_counts``).
-
-Lateness: with ``late_limit=None`` no record is ever dropped, and the state
-keeps every key; for state that large, start the session with
-``spark.sql.streaming.stateStore.providerClass`` set to
-``org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider``
-so keys live on local disk rather than in executor memory (the provider is
-fixed by the first run of a checkpoint).  Given a limit such as ``"11 days"``, a watermark on
-``start_time`` lets Spark drop state for windows older than the limit, and
-records that arrive later than that are ignored.
+Every micro-batch writes its distinct (warehouse, hour, query) keys to a folder of its own, named by the micro-batch's
+number, and the counts are taken over all folders. So the stream keeps no state, no record is dropped for lateness, and
+repeated or superseded records of a query count once per hour. A micro-batch that is replayed after a stop replaces
+its own folder with the same keys.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from gridlens.functions.time import utc_hour
 from gridlens.schemas import QUERY_RUNS
 
-WINDOW = "1 hour"
-
-
-def hourly_counts(records: DataFrame, late_limit: str | None = None) -> DataFrame:
-    """Streaming or batch: distinct ``query_id`` per ``warehouse_name`` and hour window."""
-    rows = records.where(F.col("start_time").isNotNull())
-    if late_limit:
-        rows = rows.withWatermark("start_time", late_limit)
-    # The window struct keeps the event-time mark, so a watermark can evict old keys.
-    keyed = rows.select("warehouse_name", F.window("start_time", WINDOW).alias("window"), "query_id")
-    unique = keyed.dropDuplicates(["warehouse_name", "window", "query_id"])
-    counts = unique.groupBy("warehouse_name", "window").agg(F.count(F.lit(1)).alias("queries"))
-    return counts.select("warehouse_name", F.col("window.start").alias("window_start"), "queries")
+KEY = ("warehouse_name", "window_start", "query_id")
 
 
 def start_hourly_stream(
@@ -48,56 +24,28 @@ def start_hourly_stream(
     target: str,
     checkpoint: str,
     files_per_batch: int = 8,
-    late_limit: str | None = None,
     available_now: bool = True,
     interval: str = "1 minute",
 ) -> StreamingQuery:
-    """Start counting from the Parquet files in ``source_dir``."""
-    stream = (
-        spark.readStream.schema(QUERY_RUNS)
-        .option("maxFilesPerTrigger", str(files_per_batch))
-        .parquet(source_dir)
-    )
-    counts = hourly_counts(stream, late_limit)
+    """Start collecting keys from the Parquet files in ``source_dir``."""
+    records = spark.readStream.schema(QUERY_RUNS).option("maxFilesPerTrigger", str(files_per_batch)).parquet(source_dir)
+    keys = records.where(F.col("start_time").isNotNull()).select("warehouse_name", utc_hour("start_time").alias("window_start"), "query_id")
 
     def save(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("batch_id", F.lit(batch_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(target)
-        )
+        batch.distinct().write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
 
-    writer = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(save)
-        .option("checkpointLocation", checkpoint)
-    )
+    writer = keys.writeStream.foreachBatch(save).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
 
 
 def read_hourly_counts(spark: SparkSession, target: str) -> DataFrame:
-    """The current count per warehouse and window: the one from the newest micro-batch."""
-    saved = spark.read.parquet(target)
-    newest = Window.partitionBy("warehouse_name", "window_start").orderBy(F.col("batch_id").desc())
-    return (
-        saved.withColumn("_rank", F.row_number().over(newest))
-        .where("_rank = 1")
-        .select("warehouse_name", "window_start", F.col("queries").cast("bigint").alias("queries"))
-    )
+    """The current count per warehouse and hour."""
+    keys = spark.read.parquet(target).select(*KEY).distinct()
+    return keys.groupBy("warehouse_name", "window_start").agg(F.count("query_id").alias("queries"))
 
 
-def count_hourly_stream(
-    spark: SparkSession,
-    source_dir: str,
-    target: str,
-    checkpoint: str,
-    files_per_batch: int = 8,
-    late_limit: str | None = None,
-) -> DataFrame:
+def count_hourly_stream(spark: SparkSession, source_dir: str, target: str, checkpoint: str, files_per_batch: int = 8) -> DataFrame:
     """Process every file present in ``source_dir`` and return the current counts."""
-    query = start_hourly_stream(spark, source_dir, target, checkpoint, files_per_batch, late_limit)
-    query.awaitTermination()
+    start_hourly_stream(spark, source_dir, target, checkpoint, files_per_batch).awaitTermination()
     return read_hourly_counts(spark, target)

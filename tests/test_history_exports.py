@@ -63,7 +63,8 @@ def test_snapshot_refuses_existing_path(spark, odd_dir, scratch_dir):
 
 def test_csv_round_trip_of_odd_text(spark, scratch_dir):
     # Made-up rows for the test: quotes, commas, newlines, blanks, the null marker's look-alikes.
-    rows = [(1, 'a,"b"', " padded ", "line1\nline2"), (2, "", None, "\ttab"), (3, None, "", '""')]
+    rows = [(1, 'a,"b"', " padded ", "line1\nline2"), (2, "", None, "\ttab"), (3, None, "", '""'),
+            (4, "\\N", "\\\\N", "\\N\n"), (5, "N", "\\", "\\n")]
     df = spark.createDataFrame(rows, "id bigint, a string, b string, c string")
     path = os.path.join(scratch_dir, "csv")
     files.export_csv(df, path)
@@ -133,3 +134,33 @@ def test_staged_batches_keep_every_row_and_prune_by_day(spark, odd_dir, scratch_
     one = staged.where(F.col(history.EXPORT_DAY) == F.lit(days[0]))
     plan = one._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(export_day" in plan
+
+
+def test_merge_loses_nothing(spark, odd_dir, scratch_dir, monkeypatch):
+    """Null start times, a stop before the manifest, batches in reverse order and one merged twice."""
+    from gridlens.schemas import QUERY_RUNS
+    from gridlens.sinks import history_table
+
+    rows = history.read_history_files(spark, os.path.join(odd_dir, "query_runs.parquet"))
+    one = rows.limit(1).drop("query_id", "start_time").withColumn("start_time", F.lit(None).cast("timestamp"))
+    a, b = (one.withColumn("query_id", F.lit(q)).select(*QUERY_RUNS.names) for q in "ab")
+    target = os.path.join(scratch_dir, "nulls")
+    history_table.merge_batch(spark, a, target, "1")
+    with monkeypatch.context() as stop:
+        stop.setattr(history_table, "_commit", lambda *_: (_ for _ in ()).throw(KeyboardInterrupt))
+        with pytest.raises(KeyboardInterrupt):
+            history_table.merge_batch(spark, b, target, "2")
+    assert history_table.merged_batches(spark, target) == {"1"}
+    assert [r.query_id for r in history_table.read_history_table(spark, target).collect()] == ["a"]
+    history_table.merge_batch(spark, b, target, "2")
+    assert sorted(r.query_id for r in history_table.read_history_table(spark, target).collect()) == ["a", "b"]
+
+    monkeypatch.setattr(history_table, "COMPACT_AT", 4)
+    target = os.path.join(scratch_dir, "reverse")
+    days = history.export_days(rows)
+    cuts = [days[i : i + 25] for i in range(0, len(days), 25)][::-1]
+    for cut in [*cuts, cuts[0]]:
+        history_table.merge_batch(spark, rows.where(history.utc_day("exported_at").isin(cut)), target)
+    got = history_table.read_history_table(spark, target).select("query_id", "exported_at", "execution_status")
+    expected = history.latest_records(rows).select(*got.columns)
+    assert sorted(map(str, got.collect())) == sorted(map(str, expected.collect()))

@@ -228,15 +228,12 @@ def test_filter_reaches_scan(spark, odd_dir):
     assert "PushedFilters: [IsNotNull(query_id), EqualTo(query_id,x)]" in plan
 
 
-def test_keys_present_with_and_without_broadcast(spark):
-    from gridlens.operators.joins import broadcast_if_small, keys_present
+def test_keys_present(spark):
+    from gridlens.operators.joins import keys_present
 
     big = spark.createDataFrame([(i % 7,) for i in range(50)] + [(None,)], "k bigint")
     probe = spark.createDataFrame([(1,), (3,), (3,), (99,), (None,)], "k bigint")
-    assert broadcast_if_small(probe, 4) is None
-    for bound in (0, 100):
-        found = sorted(r["k"] for r in keys_present(big, probe, ["k"], max_rows=bound).collect())
-        assert found == [1, 3]
+    assert sorted(r["k"] for r in keys_present(big, probe, ["k"]).collect()) == [1, 3]
 
 
 @settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])

@@ -57,3 +57,19 @@ def test_rejected_edits_are_quarantined(spark, odd_dir, scratch_dir):
     rejected = sorted(r["edit_id"] for r in outcomes if r["outcome"] not in ("applied", "superseded"))
     assert rejected and sorted(r["edit_id"] for r in quarantined) == rejected
     assert {r["outcome"] for r in quarantined} <= {"unknown_column", "key_column", "unknown_row", "bad_value"}
+
+
+def test_queries_that_end_on_the_hour_do_not_run_in_the_next(spark, odd_dir, scratch_dir):
+    import datetime as dt
+
+    def at(hour, minute=0):
+        return dt.datetime(2026, 11, 1, hour, minute, tzinfo=dt.timezone.utc)
+
+    # Made-up runs: two end at 11:00, one runs alone from 11:30, one is still in flight.
+    runs = [("a", at(10), at(11)), ("b", at(10, 30), at(11)), ("c", at(11, 30), at(11, 40)), ("d", at(11, 50), None)]
+    times = spark.createDataFrame(runs, "query_id string, start_time timestamp, end_time timestamp")
+    one = spark.read.parquet(f"{odd_dir}/query_runs.parquet").limit(1)
+    rows = one.drop("query_id", "start_time", "end_time", "warehouse_id").crossJoin(times).selectExpr("*", "7L as warehouse_id")
+    rows.select(*one.columns).write.parquet(f"{scratch_dir}/query_runs.parquet")
+    found = workload.peak_concurrency(spark, scratch_dir).orderBy("hour").collect()
+    assert [(r.queries_started, r.peak_running) for r in found] == [(2, 2), (2, 1)]

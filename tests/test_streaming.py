@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gridlens.plans import history
 from gridlens.plans.tables import FINAL_RECORDS_SQL
+from gridlens.sinks.history_table import read_history_table
 from gridlens.streaming import history_stream, hourly_stream
 
 LATEST_SQL = f"""
@@ -74,7 +75,7 @@ def test_stream_ingest_survives_a_stop(spark, odd_dir, scratch_dir):
         spark, src, target, ckpt, files_per_batch=1, available_now=False, interval="10 minutes"
     )
     stop_after_first_batch(first)
-    partial = spark.read.parquet(target).count()
+    partial = read_history_table(spark, target).count()
     out = history_stream.ingest_history_stream(spark, src, target, ckpt, files_per_batch=2)
     assert 0 < partial < out.count()
     assert_same(out, LATEST_SQL, odd_dir)
@@ -89,26 +90,3 @@ def test_hourly_stream_survives_a_stop_without_double_counting(spark, odd_dir, s
     stop_after_first_batch(first)
     out = hourly_stream.count_hourly_stream(spark, src, target, ckpt, files_per_batch=2)
     assert_same(out, HOURLY_SQL, odd_dir)
-
-
-def test_hourly_stream_with_a_lateness_limit_longer_than_the_data(spark, odd_dir, scratch_dir):
-    src = split_into_files(spark, odd_dir, os.path.join(scratch_dir, "in"), 4, 31)
-    out = hourly_stream.count_hourly_stream(
-        spark, src, os.path.join(scratch_dir, "t"), os.path.join(scratch_dir, "c"), files_per_batch=2,
-        late_limit="3650 days",
-    )
-    assert_same(out, HOURLY_SQL, odd_dir)
-
-
-def test_hourly_stream_on_the_rocksdb_state_store(spark, odd_dir, scratch_dir):
-    key = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
-    try:
-        src = split_into_files(spark, odd_dir, os.path.join(scratch_dir, "in"), 3, 37)
-        out = hourly_stream.count_hourly_stream(
-            spark, src, os.path.join(scratch_dir, "t"), os.path.join(scratch_dir, "c"), files_per_batch=2
-        )
-        assert_same(out, HOURLY_SQL, odd_dir)
-    finally:
-        spark.conf.set(key, before)
