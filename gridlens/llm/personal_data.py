@@ -127,5 +127,6 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
     found = with_personal_data(read_table(spark, data_dir, "documents", "doc_id", "text"))
     exact = F.filter("spans", lambda s: s.kind.isin(*EXACT_KINDS))
-    counts = [F.size(F.filter("spans", lambda s, k=kind: s.kind == k)).cast("long").alias(f"n_{kind}") for kind in EXACT_KINDS]
+    kinds = F.transform("spans", lambda s: s.kind)
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in EXACT_KINDS]
     return found.select("doc_id", *counts, F.sha2(listed(exact), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))

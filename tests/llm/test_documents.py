@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 
 from gridlens.llm.contamination import with_contamination
 from gridlens.llm.language import train_language_model, with_language
-from gridlens.llm.personal_data import _automaton, find_spans, luhn, with_personal_data
+from gridlens.llm.personal_data import KINDS, _automaton, document_personal_data, find_spans, luhn, with_personal_data
 
 
 def expected_spans(text: str) -> list[tuple[int, int, int]]:
@@ -75,3 +76,14 @@ def test_languages_of_texts_kept_from_training(spark, sf001):
     odd = spark.createDataFrame([(1, None), (2, ""), (3, "12 !?")], "doc_id long, text string")
     assert {(r.lang_pred, r.score) for r in with_language(odd, network).collect()} == {("und", 0.0)}
     assert train_language_model(docs.limit(0)) is None and with_language(odd, None).first().lang_pred == "und"
+
+
+def test_personal_data_of_every_document(spark, odd_dir):
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{odd_dir}/documents.parquet").collect()}
+    found = document_personal_data(spark, odd_dir).collect()
+    assert len(found) == len(texts) and sum(r.n_email for r in found) > 0
+    for r in found:
+        spans = expected_spans(texts[r.doc_id])
+        assert [r.n_email, r.n_ip, r.n_card, r.n_phone] == [sum(s[1] == kind for s in spans) for kind in range(4)]
+        listed = ",".join(f"{KINDS[kind]}:{start}:{end}" for start, kind, end in spans)
+        assert r.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
