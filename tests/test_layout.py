@@ -1,4 +1,4 @@
-"""The library stands alone: no Python UDFs, and no imports of anything outside the package."""
+"""The library stands alone: no Python UDFs in table jobs, and no imports of anything outside the package."""
 
 from __future__ import annotations
 
@@ -27,7 +27,8 @@ def test_library_and_tests_import_only_the_package_and_libraries():
         assert not imported_names(path) & {"_checks", "__spark_entry__"}, path
 
 
-def test_library_has_no_python_udfs():
-    for path in modules("gridlens"):
+def test_table_jobs_have_no_python_udfs():
+    """The corpus package works on texts and vectors in Arrow batches; everything else stays in Spark's functions."""
+    for path in set(modules("gridlens")) - set(modules("gridlens/llm")):
         text = path.read_text()
         assert "udf(" not in text and "pandas_udf" not in text and "applyInPandas" not in text, path
