@@ -51,7 +51,7 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The token ids of every document, and the text that they stand for."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return with_tokens(docs.select("doc_id", "lang", "source", "text"), path).drop("text")
+    return with_tokens(docs.select("doc_id", "lang", "source", "text"), path, decoded="text").withColumnRenamed("text", "decoded")
 
 
 STAGES = [

@@ -14,14 +14,16 @@ import json
 import os
 import re
 import unicodedata
+from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gridlens.llm.tables import read_table
 
@@ -30,8 +32,8 @@ NO_PAIR = np.iinfo(np.int64).max
 POSITION_BITS = 32
 #: Chunks remembered per worker; the memory is emptied when it is full.
 REMEMBERED = 300_000
-#: Texts that are encoded and decoded at a time.
-SLICE = 500
+#: Bytes of text whose ids and decoded text are returned at a time.
+SLICE_BYTES = 2_000_000
 #: Characters of text whose words are held at a time.
 BLOCK_CHARS = 1_000_000
 #: Separators that str.split() takes for white space and the tokenizer doesn't.
@@ -205,24 +207,34 @@ class Encoder:
         return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens), " ")
 
 
-def with_tokens(docs: DataFrame, tokenizer: str, text: str | Column = "text", ids: str = "ids", decoded: str = "decoded") -> DataFrame:
+def slices(texts: pa.Array, size: int) -> Iterator[slice]:
+    """Runs of rows whose texts have about `size` bytes; a longer text ends its run."""
+    part = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64) // size
+    cuts = np.flatnonzero(np.diff(part)) + 1
+    return map(slice, [0, *cuts.tolist()], [*cuts.tolist(), len(texts)])
+
+
+def with_tokens(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "ids", decoded: str = "decoded") -> DataFrame:
     """`docs` with the token ids of each text and the text that those ids decode to.
 
-    The two columns are added, or replace columns of their names; all others stay as they are. The vocabulary, whose
-    size doesn't depend on the data, is read here and broadcast.
+    The two columns come last, and replace columns of their names, which may be `text` itself; all others stay as they
+    are. Results return in small batches, so memory doesn't grow with the rows that Spark sends at a time. The
+    vocabulary, whose size doesn't depend on the data, is read here and broadcast.
     """
     shared = docs.sparkSession.sparkContext.broadcast(Encoder(WordBpe.from_file(tokenizer)))
+    place = docs.columns.index(text)
+    kept = [i for i, name in enumerate(docs.columns) if name.lower() not in (ids.lower(), decoded.lower())]
+    added = T.StructType().add(ids, T.ArrayType(T.IntegerType())).add(decoded, T.StringType())
+    names = [*(docs.columns[i] for i in kept), ids, decoded]
 
-    @F.arrow_udf("struct<ids: array<int>, decoded: string>")
-    def recode(texts: pa.Array) -> pa.Array:
-        codec, parts = shared.value, []
-        for start in range(0, max(len(texts), 1), SLICE):
-            found = codec.encode(texts[start : start + SLICE])
-            parts.append(pa.StructArray.from_arrays([found, codec.decode(found)], ["ids", "decoded"]))
-        return pa.concat_arrays(parts)
+    def recode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in slices(batch.column(place), SLICE_BYTES):
+                part = batch.slice(rows.start, rows.stop - rows.start)
+                found = shared.value.encode(part.column(place))
+                yield pa.RecordBatch.from_arrays([*(part.column(i) for i in kept), found, shared.value.decode(found)], names)
 
-    both = "__tokens"
-    return docs.withColumn(both, recode(text)).withColumns({ids: F.col(f"{both}.ids"), decoded: F.col(f"{both}.decoded")}).drop(both)
+    return docs.mapInArrow(recode, T.StructType([*(docs.schema[i] for i in kept), *added]))
 
 
 def document_token_digests(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
@@ -231,9 +243,9 @@ def document_token_digests(spark: SparkSession, data_dir: str, tokenizer: str |
     `tokenizer` defaults to word_bpe_49k.json in the folder that TOKENIZER_DIR names.
     """
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return with_tokens(read_table(spark, data_dir, "documents", "doc_id", "text"), path).select(
+    return with_tokens(read_table(spark, data_dir, "documents", "doc_id", "text"), path, decoded="text").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
     )

@@ -10,7 +10,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from gridlens.llm.bpe import Encoder, WordBpe, with_tokens
+from gridlens.llm.bpe import Encoder, WordBpe, slices, with_tokens
 from gridlens.llm.token_count import Counter, PieceVocabulary, with_token_count
 
 WORDS = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -42,3 +42,11 @@ def test_nulls_repeats_empty_tables_and_clashing_columns(spark):
     found = with_token_count(with_tokens(rows, WORDS), PIECES).orderBy("doc_id").collect()
     assert [(r.ids, r.decoded, r.n_tokens) for r in found] == [([], "", 0), ([3306], "hello</w>", 1), ([3306], "hello</w>", 1)]
     assert with_tokens(rows.limit(0), WORDS).count() == 0
+
+
+def test_slices_hold_every_row_once_and_end_after_a_long_text():
+    texts = pa.array(["aaaa", None, "b" * 50, "", "cc", "é" * 4, "d"])
+    runs = [(s.start, s.stop) for s in slices(texts, 10)]
+    assert runs[0][0] == 0 and runs[-1][1] == len(texts) and all(a[1] == b[0] for a, b in zip(runs, runs[1:]))
+    assert len(runs) > 1
+    assert [(s.start, s.stop) for s in slices(texts[:0], 10)] == [(0, 0)]
