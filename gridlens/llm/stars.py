@@ -24,7 +24,9 @@ def blocks_of_shared_keys(members: DataFrame, sizes: DataFrame, block_size: int)
     total = stars.agg(F.count("*").alias("n"), F.coalesce(F.sum("size"), F.lit(0)).alias("size")).first()
     packs = max(1, total["n"] // BLOCK_ROWS, total["size"] // block_size)
     parts = F.greatest(F.ceil(F.count("*") / BLOCK_ROWS), F.ceil(F.sum("size") / block_size), F.lit(1))
-    split = stars.join(stars.groupBy("center").agg(parts.alias("parts")), "center")
+    # only the few large stars are looked up, so that no task has to gather all rows of one
+    large = saved(stars.groupBy("center").agg(parts.alias("parts")).where("parts > 1"), "large-stars")
+    split = stars.join(large, "center", "left").withColumn("parts", F.coalesce("parts", F.lit(1).cast("long")))
     split = split.withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
     split = split.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
     pair = F.concat_ws("-", "center", F.least("part", "other"), F.greatest("part", "other"))
