@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gridlens.operators.editing import apply_edits
 from gridlens.plans.grid import EDITED_RECORDS_SQL
 from gridlens.plans.tables import (
     EDITABLE_COLUMNS,
     FINAL_RECORDS_SQL,
     edited_final_records,
     final_records,
+    latest_records,
     read_table,
 )
 from gridlens.schemas import QUERY_RUNS, WAREHOUSE_METER
@@ -38,6 +40,17 @@ def edited_snapshot_save(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot(edited, fresh_work_path(spark, "edited"))
 
 
+def edit_undo_view(spark: SparkSession, data_dir: str, last_seq: int | None = None) -> DataFrame:
+    """The edited table as it was after the edit numbered ``last_seq``, by default half of the greatest number.
+
+    Later edits count as never made, so a value that one of them replaced shows again.
+    """
+    edits = read_table(spark, data_dir, "grid_edits")
+    if last_seq is None:
+        last_seq = (edits.agg(F.max("seq")).first()[0] or 0) // 2
+    return apply_edits(final_records(spark, data_dir), edits.where(F.col("seq") <= last_seq), ["query_id"], EDITABLE_COLUMNS)
+
+
 def _edited_snapshot_sql() -> str:
     cols = ", ".join(
         f"e.{f.name}" if f.name == "query_id" or f.name in EDITABLE_COLUMNS else f"f.{f.name}"
@@ -50,6 +63,9 @@ def _edited_snapshot_sql() -> str:
 
 
 EDITED_SNAPSHOT_SAVE_SQL = _edited_snapshot_sql()
+EDIT_UNDO_VIEW_SQL = EDITED_SNAPSHOT_SAVE_SQL.replace(
+    "FROM grid_edits", "FROM grid_edits WHERE seq <= (SELECT max(seq) // 2 FROM grid_edits)"
+)
 
 
 def sink_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +86,10 @@ FAILED_EXPORT_SCHEMA = T.StructType(
 
 def failed_queries_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed final queries exported as delimited text for readers outside the dashboard."""
-    failed = final_records(spark, data_dir).where(F.col("execution_status").isin("FAIL", "INCIDENT"))
+    failure = F.col("execution_status").isin("FAIL", "INCIDENT")
+    # Long texts of other records are dropped before the shuffle that finds each query's latest record.
+    texts = {c: F.when(failure, F.col(c)) for c in ("query_text", "error_message")}
+    failed = latest_records(read_table(spark, data_dir, "query_runs").withColumns(texts)).where(failure)
     path = fresh_work_path(spark, "failed-csv")
     export_csv(failed.select(*FAILED_EXPORT_SCHEMA.names), path)
     return read_csv(spark, path, FAILED_EXPORT_SCHEMA)

@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from gridlens.operators import filters, grouping, paging
 from gridlens.operators.editing import row_select as select_row
 from gridlens.operators.view import grid_view as apply_view
+from gridlens.operators.view import open_tree
 from gridlens.plans.tables import (
     FINAL_RECORDS_SQL,
     edited_final_records,
     final_records,
+    latest_records,
     read_table,
 )
 from gridlens.session import fresh_work_path
@@ -310,6 +312,33 @@ SELECT * FROM numbered WHERE row_no BETWEEN 21 AND 40
 """
 
 
+# The groups that are open in the warehouse-then-user tree: two warehouses, one of them the null group, and one user.
+OPEN_GROUPS = [("BI_SHARED_XL",), (None,), ("BI_SHARED_XL", "SVC_GRID_REFRESH")]
+
+
+def open_tree_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visible rows of the warehouse-then-user tree with OPEN_GROUPS open, in display order, 100 to a page."""
+    records = final_records(spark, data_dir).select("warehouse_name", "user_name", "query_id", "total_elapsed_ms")
+    return open_tree(records, ["warehouse_name", "user_name"], "query_id", OPEN_GROUPS, ["total_elapsed_ms"], size=100)
+
+
+OPEN_TREE_PAGES_SQL = f"""
+WITH final AS ({FINAL_RECORDS_SQL}),
+shown AS (
+  SELECT 1 AS level, warehouse_name, NULL AS user_name, NULL AS query_id, count(*) AS leaf_count,
+         sum(total_elapsed_ms)::BIGINT AS sum_total_elapsed_ms FROM final GROUP BY warehouse_name
+  UNION ALL
+  SELECT 2, warehouse_name, user_name, NULL, count(*), sum(total_elapsed_ms)::BIGINT FROM final
+  WHERE warehouse_name = 'BI_SHARED_XL' OR warehouse_name IS NULL GROUP BY warehouse_name, user_name
+  UNION ALL
+  SELECT 3, warehouse_name, user_name, query_id, 1, total_elapsed_ms FROM final
+  WHERE warehouse_name = 'BI_SHARED_XL' AND user_name = 'SVC_GRID_REFRESH'),
+numbered AS (SELECT *, row_number() OVER (ORDER BY warehouse_name NULLS FIRST, level > 1, user_name NULLS FIRST,
+                                          level > 2, query_id) AS row_no FROM shown)
+SELECT *, (row_no - 1) // 100 + 1 AS page_no FROM numbered
+"""
+
+
 def filter_number(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final records that produced between 1 and 1000 rows."""
     rows = final_records(spark, data_dir).where(filters.filter_number("rows_produced", "between", 1, 1000))
@@ -337,8 +366,10 @@ WHERE start_time >= TIMESTAMPTZ '2026-11-15 00:00:00+00' AND start_time < TIMEST
 
 def filter_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final records whose SQL text contains 'merge into' in any letter case."""
-    rows = final_records(spark, data_dir).where(filters.filter_text("query_text", "contains", "merge into"))
-    return rows.select("query_id", "query_type")
+    found = filters.filter_text("query_text", "contains", "merge into").alias("found")
+    # The text is searched first, so only the answer is shuffled to find each query's latest record.
+    runs = read_table(spark, data_dir, "query_runs").select("query_id", "query_type", "exported_at", found)
+    return latest_records(runs).where("found").select("query_id", "query_type")
 
 
 FILTER_TEXT_SQL = f"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from oracle import assert_same
 
-from gridlens.plans import credits, edits, profiles, users, workload
+from gridlens.plans import credits, edits, exports, grid, profiles, tuning, users, workload
 
 CASES = [
     (workload, "slow_query_top_per_warehouse"),
@@ -31,6 +31,12 @@ CASES = [
     (users, "current_warehouse_by_name"),
     (users, "dropped_warehouse_queries"),
     (users, "warehouse_size_changes"),
+    (tuning, "auto_suspend_review"),
+    (tuning, "query_shape_trend"),
+    (grid, "open_tree_pages"),
+    (grid, "filter_text"),
+    (exports, "edit_undo_view"),
+    (exports, "failed_queries_export"),
     (profiles, "connection_settings_check"),
     (profiles, "profile_latest"),
     (edits, "edit_log_validate"),
@@ -47,6 +53,24 @@ def test_job_matches_sql(spark, request, which, module, name):
     assert_same(df, getattr(module, f"{name.upper()}_SQL"), data_dir)
 
 
+def test_tables_read_by_sql_texts(spark):
+    texts = {
+        "select * from a.Orders o join \"Big One\" using (id) where x = 'from nowhere' -- from comment": ["a.orders", '"Big One"'],
+        "WITH t AS (SELECT 1 FROM src), u as (select extract(day from ts) from t) SELECT * FROM u JOIN t": ["src"],
+        "MERGE INTO d USING s ON d.währung = s.währung": ["s"],
+        "delete from gone where id in (select id from table(flatten(x)))": [],
+        "insert into x select 'it''s from' from 顧客_tmp /* join y */": ["顧客_tmp"],
+    }
+    rows = spark.createDataFrame([(t,) for t in texts], "sql string").select("sql", tuning.tables_read("sql").alias("tables"))
+    assert {r.sql: r.tables for r in rows.collect()} == texts
+
+
+def test_table_usage_counts_each_query_once(spark, odd_dir):
+    rows = tuning.table_usage(spark, odd_dir).collect()
+    elapsed = [r.sum_elapsed_ms for r in rows]
+    assert rows and elapsed == sorted(elapsed, reverse=True) and all(1 <= r.users <= r.runs for r in rows)
+
+
 def test_rejected_edits_are_quarantined(spark, odd_dir, scratch_dir):
     import os
 
