@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridlens.llm.tables import read_table
+from gridlens.llm.tables import read_table, slices
 
 WORD_END = "</w>"
 NO_PAIR = np.iinfo(np.int64).max
@@ -207,13 +207,6 @@ class Encoder:
         return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens), " ")
 
 
-def slices(texts: pa.Array, size: int) -> Iterator[slice]:
-    """Runs of rows whose texts have about `size` bytes; a longer text ends its run."""
-    part = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64) // size
-    cuts = np.flatnonzero(np.diff(part)) + 1
-    return map(slice, [0, *cuts.tolist()], [*cuts.tolist(), len(texts)])
-
-
 def with_tokens(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "ids", decoded: str = "decoded") -> DataFrame:
     """`docs` with the token ids of each text and the text that those ids decode to.
 

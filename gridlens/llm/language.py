@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlens.llm.tables import read_table
+from gridlens.llm.tables import read_table, slices
 
 UNKNOWN = "und"
 WINDOW = 256
@@ -27,6 +27,8 @@ EPOCHS = 8
 BATCH = 64
 #: Windows scored at a time.
 BLOCK = 96
+#: Bytes of text whose windows are held at a time.
+SLICE_BYTES = 2_000_000
 
 
 class ByteNetwork:
@@ -144,7 +146,8 @@ def with_language(docs: DataFrame, network: ByteNetwork | None, text: str | Colu
 
     @F.arrow_udf("struct<lang: string, score: double>")
     def predict(texts: pa.Array) -> pa.Array:
-        best, probability = shared.value.predict([t or "" for t in texts.to_pylist()]) if len(texts) else ([], [])
+        parts = [shared.value.predict([t or "" for t in texts[rows].to_pylist()]) for rows in slices(texts, SLICE_BYTES)] if len(texts) else [([], [])]
+        best, probability = (np.concatenate(x) for x in zip(*parts, strict=True))
         return pa.StructArray.from_arrays([pa.array(shared.value.languages).take(pa.array(best, pa.int64())), pa.array(probability, pa.float64())], ["lang", "score"])
 
     found = "__language"

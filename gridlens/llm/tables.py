@@ -1,7 +1,12 @@
-"""Reading the text tables of a data directory."""
+"""Reading the text tables of a data directory, saving steps on the way, and taking large batches in parts."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from gridlens.session import fresh_work_path
@@ -20,3 +25,10 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     Later steps don't repeat the work when an executor is lost, and Spark plans them by the table's real size.
     """
     return snapshot(df, fresh_work_path(df.sparkSession, name))
+
+
+def slices(texts: pa.Array, size: int) -> Iterator[slice]:
+    """Runs of rows whose texts have about `size` bytes; a longer text ends its run."""
+    part = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64) // size
+    cuts = np.flatnonzero(np.diff(part)) + 1
+    return map(slice, [0, *cuts.tolist()], [*cuts.tolist(), len(texts)])

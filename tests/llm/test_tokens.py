@@ -10,7 +10,8 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from gridlens.llm.bpe import Encoder, WordBpe, slices, with_tokens
+from gridlens.llm.bpe import Encoder, WordBpe, with_tokens
+from gridlens.llm.tables import slices
 from gridlens.llm.token_count import Counter, PieceVocabulary, with_token_count
 
 WORDS = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
