@@ -23,6 +23,8 @@ WINDOW = 256
 WIDTHS = (2, 4, 6)
 FILTERS = 16
 SAMPLE = 6_000
+#: Times the sample that is looked through for texts with letters, in tables that hold more.
+SPARE = 4
 EPOCHS = 8
 BATCH = 64
 #: Windows scored at a time.
@@ -121,9 +123,12 @@ class ByteNetwork:
 def train_language_model(labelled: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang", sample: int = SAMPLE) -> ByteNetwork | None:
     """A network for the languages of `labelled`, from at most `sample` of its rows; None if it has none."""
     pick = F.xxhash64(F.col(key).cast("string"))
+    known = labelled.where(F.col(lang).isNotNull())
+    # each task would send a whole sample; of many rows, only those with the smallest hashes can be in it
+    share = min(1.0, SPARE * sample / max(known.count(), 1))
     start = F.lit(1) + F.pmod(pick, F.greatest(F.length(text) - WINDOW + 1, F.lit(1)))
     rows = (
-        labelled.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}"))
+        known.where((pick <= min(int(share * 2**64) - 2**63, 2**63 - 1)) & F.col(text).rlike(r"\p{L}"))
         .select(pick.alias("pick"), F.col(lang).alias("lang"), F.col(text).substr(start.cast("int"), F.lit(WINDOW)).alias("text"))
         .orderBy("pick", "lang", "text")
         .limit(sample)
