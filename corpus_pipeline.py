@@ -16,16 +16,19 @@ from pyspark.sql import functions as F
 
 from gridlens.llm.bpe import with_tokens
 from gridlens.llm.contamination import with_contamination
-from gridlens.llm.language import UNKNOWN, held_out, train_language_model, with_language
+from gridlens.llm.language import held_out, train_language_model, with_language
 from gridlens.llm.line_duplicates import without_repeated_lines
 from gridlens.llm.near_duplicates import near_duplicate_groups
 from gridlens.llm.tables import read_table, saved
 
 
 def keep_written_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold no text in any language; set `lang` where it was missing."""
-    found = with_language(docs, train_language_model(docs.where(~held_out())), lang="__lang", score="__score")
-    return found.where(F.col("__lang") != UNKNOWN).withColumn("lang", F.coalesce("lang", "__lang")).select(docs.columns)
+    """Drop documents that are null or hold no letter; set `lang` where it was missing, if there are labels to learn from."""
+    written = docs.where(F.col("text").rlike(r"\p{L}"))
+    network = train_language_model(docs.where(~held_out()))
+    if network is None:
+        return written
+    return with_language(written, network, lang="__lang", score="__score").withColumn("lang", F.coalesce("lang", "__lang")).select(docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
