@@ -78,16 +78,31 @@ def test_repeated_lines_equal_comparing_all_pairs(spark):
     texts = [None, "", "\n\n"]
     for _ in range(80):
         texts.append("\n".join(pick.choice(["short", changed(pick, pick.choice(bases), pick.randint(0, 4))]) for _ in range(4)))
-    lines = [(d, n, line) for d, t in enumerate(texts) for n, line in enumerate((t or "").split("\n")) if len(line) >= 40]
-    first = groups(len(lines), lambda i, j: edits(lines[i][2], lines[j][2]) <= 2)
+    lines = [(d, n, line) for d, t in enumerate(texts) for n, line in enumerate((t or "").split("\n")) if line.strip()]
+
+    def linked(i: int, j: int) -> bool:
+        a, b = lines[i][2], lines[j][2]
+        return a == b or min(len(a), len(b)) >= 40 and edits(a, b) <= 2
+
+    first = groups(len(lines), linked)
     expected = {(d, n, *lines[first[i]][:2]) for i, (d, n, _) in enumerate(lines) if first.count(first[i]) > 1}
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert {tuple(r) for r in repeated_lines(docs).collect()} == expected
     repeats = {(d, n) for d, n, *c in expected if (d, n) != tuple(c)}
+    short = {(d, n) for d, n, line in lines if len(line) < 40}
+    repeats = {(d, n) for d, n in repeats if (d, n) not in short or {(d, n - 1), (d, n + 1)} & repeats}
     rest = {r.doc_id: r.text for r in without_repeated_lines(docs).collect()}
     assert rest == {d: t and "\n".join(x for n, x in enumerate(t.split("\n")) if (d, n) not in repeats) for d, t in enumerate(texts)}
 
 
+def test_short_repeats_go_only_beside_other_repeats(spark):
+    texts = ["Released.\n \nAll rights reserved.\nOne", "Two\nReleased.\n\nAll rights reserved.", "Three\nOne\nFour\nReleased."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {(r.doc_id, r.line) for r in repeated_lines(docs).collect()} == {(0, 0), (0, 2), (0, 3), (1, 1), (1, 3), (2, 1), (2, 3)}
+    rest = {r.doc_id: r.text for r in without_repeated_lines(docs).collect()}
+    assert rest == {0: texts[0], 1: "Two\n", 2: texts[2]}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicate_groups(docs).count() == 0
