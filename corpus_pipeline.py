@@ -32,10 +32,11 @@ def keep_written_language(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first of every class of repeated lines, and drop documents of which nothing is left."""
-    rest = without_repeated_lines(docs, dropped="__dropped")
-    blank = F.coalesce(F.trim("text"), F.lit("")) == ""
-    rest = rest.where(~blank | (F.size("__dropped") == 0))
+    """Drop documents of which 80% or more repeats lines of earlier ones; of the others, keep the first of every class of repeated lines.
+
+    What would be left of a copy is too little to be matched to the original later.
+    """
+    rest = without_repeated_lines(docs, dropped="__dropped", copied=0.8)
     return rest.withColumn("n_chars", F.when(F.size("__dropped") == 0, F.col("n_chars")).otherwise(F.length("text"))).select(docs.columns)
 
 
