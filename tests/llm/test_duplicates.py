@@ -8,7 +8,7 @@ import re
 import pytest
 
 from gridlens.llm import stars
-from gridlens.llm.line_duplicates import code_points, repeated_lines, within_edits, without_repeated_lines
+from gridlens.llm.line_duplicates import code_points, distance_within, repeated_lines, within_edits, without_repeated_lines
 from gridlens.llm.near_duplicates import near_duplicate_groups
 
 
@@ -70,6 +70,7 @@ def test_edit_distance_within_a_band():
     for most in (0, 1, 2, 3):
         near = within_edits([code_points(x) for x in a], [code_points(x) for x in b], most)
         assert near.tolist() == [edits(x, y) <= most for x, y in zip(a, b, strict=True)]
+        assert near.tolist() == [distance_within(x, y, most) for x, y in zip(a, b, strict=True)]
 
 
 def test_repeated_lines_equal_comparing_all_pairs(spark):
@@ -95,6 +96,15 @@ def test_repeated_lines_equal_comparing_all_pairs(spark):
     assert rest == {d: t and "\n".join(x for n, x in enumerate(t.split("\n")) if (d, n) not in repeats) for d, t in enumerate(texts)}
 
 
+def test_long_lines_may_differ_by_more_edits(spark):
+    pick = random.Random(9)
+    bases = ["".join(pick.choices("abcdefgh ", k=k)) for k in (148, 151, 203, 260, 330)]
+    lines = [changed(pick, base, times) for base in bases for times in (0, 2, 3, 4, 5, 7, 9)]
+    first = groups(len(lines), lambda i, j: edits(lines[i], lines[j]) <= max(2, min(len(lines[i]), len(lines[j])) // 50))
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    assert {(r.doc_id, r.class_doc) for r in repeated_lines(docs).collect()} == {(i, f) for i, f in enumerate(first) if first.count(f) > 1}
+
+
 def test_short_repeats_go_only_beside_other_repeats(spark):
     texts = ["Released.\n \nAll rights reserved.\nOne", "Two\nReleased.\n\nAll rights reserved.", "Three\nOne\nFour\nReleased."]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
