@@ -8,8 +8,9 @@ words follow each other in a piece. Everything is counted per language, and over
 2. Each task counts phrases in quotient filters: an invertible permutation spreads the packed phrases evenly. The leading
    bits of a permuted phrase, the quotient, tell its place in the filter, so only the rest is stored, in full, beside a short
    counter. Nothing is lost: the phrase can be computed back.
-3. Filters are cut into ranges of quotients, so those of all tasks merge range by range, in sorted order.
-4. A phrase is scored at the cut where its parts come together least. Phrases that mostly occur inside a longer one go.
+3. Pairs are counted first, then longer phrases, which can't be frequent unless all pairs in them are.
+4. Filters are cut into ranges of quotients, so those of all tasks merge range by range, in sorted order.
+5. A phrase is scored at the cut where its parts come together least. Phrases that mostly occur inside a longer one go.
 
 Null texts have no words; a null language is `und`. Phrases with equal scores and counts are in the order of their bytes.
 """
@@ -29,15 +30,15 @@ from gridlens.llm.tables import read_table, saved, slices
 from gridlens.operators.paging import page_assign
 
 LEAST = 30
-LONGEST = 4
 #: Per cent of a phrase's occurrences that lie inside one longer phrase when it is dropped.
 INSIDE = 80
 TOP = 2000
 #: Bytes of text taken apart at a time.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 2_000_000
 #: Phrases that a task counts before it passes its filters on, and that a range of quotients has at most before merging.
-FILTER_PHRASES = 4_000_000
-#: Words whose numbers are sent to all tasks; if there are more, texts are joined with the numbers instead.
+FILTER_PHRASES = 2_000_000
+#: Words whose numbers are sent to all tasks; if there are more, texts are joined with the numbers instead. Also, pairs
+#: that are sent to rule out longer phrases; if there are more, all longer phrases are counted.
 SHARED_WORDS = 32_000_000
 UNKNOWN = "und"
 
@@ -151,28 +152,26 @@ class QuotientFilter:
         return (quotient << np.uint64(rest)) | low.view("<u8")[:, 0], full.view("<u8")[:, 0], n
 
 
-def packed_phrases(number: np.ndarray, first: np.ndarray, word_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """All phrases of 2 to LONGEST words in a row of numbered words; 0 is a word that has no number, and `first` starts a piece.
+def packed_phrases(number: np.ndarray, first: np.ndarray, word_bits: int, longer: bool = False, pairs: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs, or with `longer` all phrases of 3 and 4 words, in a row of numbered words.
 
+    0 is a word that has no number, and `first` starts a piece. With sorted, packed `pairs`, longer phrases consist of those only.
     The numbers of the first two words are the left half, those of the next two the right one, with 0 where there is no word.
     """
     shift, number = np.uint64(word_bits), number.astype(np.uint64)
-    at = np.flatnonzero(number)
-    left, right, lefts, rights = number[at] << shift, np.zeros(len(at), np.uint64), [], []
-    for k in range(1, LONGEST):
-        on = at + k < len(number)
-        at, left, right = at[on], left[on], right[on]
-        on = (number[at + k] > 0) & ~first[at + k]
-        at, left, right = at[on], left[on], right[on]
-        word = number[at + k]
-        left, right = (left | word, right) if k == 1 else (left, right | (word << shift if k == 2 else word))
-        lefts.append(left)
-        rights.append(right)
-    return np.concatenate(lefts), np.concatenate(rights)
-
-
-def _filters(parts: Iterator[tuple[np.ndarray, np.ndarray]], word_bits: int, shard_bits: int) -> Iterator[pa.RecordBatch]:
-    """Quotient filters of the phrases in runs of (number, first) of words."""
+    pair = (number[:-1] << shift) | number[1:]
+    joined = (number[:-1] > 0) & (number[1:] > 0) & ~first[1:]
+    if not longer:
+        return pair[joined], np.zeros(joined.sum(), np.uint64)
+    if pairs is not None:
+        joined &= pairs[np.minimum(np.searchsorted(pairs, pair), len(pairs) - 1)] == pair if len(pairs) else False
+    three = np.flatnonzero(joined[:-1] & joined[1:])
+    four = np.flatnonzero(joined[:-2] & joined[1:-1] & joined[2:])
+    return pair[np.append(three, four)], np.append(number[three + 2] << shift, pair[four + 2])
+
+
+def _filters(parts: Iterator[tuple[np.ndarray, np.ndarray]], word_bits: int, shard_bits: int, longer: bool, pairs: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+    """Quotient filters of the `packed_phrases` in runs of (number, first) of words."""
     half = 2 * word_bits
     held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
 
@@ -185,7 +184,7 @@ def _filters(parts: Iterator[tuple[np.ndarray, np.ndarray]], word_bits: int, sha
             yield pa.RecordBatch.from_pylist(rows[i : i + 64], pa.schema([("shard", pa.int32()), ("bits", pa.int32()), *((f, pa.binary()) for f in ("runs", "rest", "counts", "large"))]))
 
     for number, first in parts:
-        left, right = permuted(*packed_phrases(number, first, word_bits), half)
+        left, right = permuted(*packed_phrases(number, first, word_bits, longer, pairs), half)
         held.append(added(left, right, np.ones(len(left), np.int64)))
         if sum(len(h[0]) for h in held) > FILTER_PHRASES:
             yield from flushed()
@@ -223,35 +222,24 @@ def phrase_counts(docs: DataFrame, least: int = LEAST, shared_words: int = SHARE
     word_bits = max(1, size.bit_length())
     shard_bits = min(2 * word_bits, (3 * occurrences // FILTER_PHRASES).bit_length())
 
+    shared = docs.sparkSession.sparkContext.broadcast
     if size <= shared_words:
-        numbers = docs.sparkSession.sparkContext.broadcast(np.sort(words.select("key").toArrow()["key"].to_numpy()))
+        rows, numbers = docs, shared(np.sort(words.select("key").toArrow()["key"].to_numpy()))
 
-        def filters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            keys = numbers.value
-
-            def numbered() -> Iterator[tuple[np.ndarray, np.ndarray]]:
-                for found, _ in _words_of(batches):
-                    key = found.key.view(np.int64)
-                    at = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
-                    yield np.where(keys[at] == key, at + 1, 0), found.first
-
-            return _filters(numbered() if len(keys) else iter(()), word_bits, shard_bits)
-
-        made = docs.mapInArrow(filters, QuotientFilter.FIELDS)
+        def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            for found, _ in _words_of(batches) if len(numbers.value) else ():
+                key = found.key.view(np.int64)
+                at = np.minimum(np.searchsorted(numbers.value, key), len(numbers.value) - 1)
+                yield np.where(numbers.value[at] == key, at + 1, 0), found.first
     else:
+        rows = saved(_joined_numbers(docs, words).select("row"), "numbered-pieces")
 
-        def filters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            def numbered() -> Iterator[tuple[np.ndarray, np.ndarray]]:
-                for batch in batches:
-                    rows = batch["row"].flatten()
-                    place, starts = rows.field("place").to_numpy(), batch["row"].offsets.to_numpy()[:-1] - batch["row"].offsets[0].as_py()
-                    first = np.diff(place, prepend=-2) != 1
-                    first[starts] = True
-                    yield rows.field("id").to_numpy(), first
-
-            return _filters(numbered(), word_bits, shard_bits)
-
-        made = _joined_numbers(docs, words).select("row").mapInArrow(filters, QuotientFilter.FIELDS)
+        def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            for batch in batches:
+                row = batch["row"].flatten()
+                first = np.diff(row.field("place").to_numpy(), prepend=-2) != 1
+                first[batch["row"].offsets.to_numpy()[:-1] - batch["row"].offsets[0].as_py()] = True
+                yield row.field("id").to_numpy(), first
 
     def merged(rows: pa.Table) -> pa.Table:
         half = 2 * word_bits
@@ -263,7 +251,19 @@ def phrase_counts(docs: DataFrame, least: int = LEAST, shared_words: int = SHARE
         sizes = np.concatenate([[0], np.cumsum((ids > 0).sum(axis=1))]).astype(np.int32)
         return pa.table({"ids": pa.ListArray.from_arrays(sizes, pa.array(ids[ids > 0])), "a": n[often]})
 
-    return words, saved(made.groupBy("shard").applyInArrow(merged, "ids array<bigint>, a bigint"), "phrases"), totals
+    def counted_phrases(longer: bool, pairs=None) -> DataFrame:
+        def filters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return _filters(numbered(batches), word_bits, shard_bits, longer, pairs and pairs.value)
+
+        made = rows.mapInArrow(filters, QuotientFilter.FIELDS)
+        return saved(made.groupBy("shard").applyInArrow(merged, "ids array<bigint>, a bigint"), "phrases")
+
+    pairs = counted_phrases(longer=False)
+    frequent = None
+    if pairs.count() <= shared_words:
+        packed = pairs.select(F.shiftleft(F.get("ids", F.lit(0)), word_bits).bitwiseOR(F.get("ids", F.lit(1))).alias("pair"))
+        frequent = shared(np.sort(packed.toArrow()["pair"].to_numpy().view(np.uint64)))
+    return words, pairs.union(counted_phrases(longer=True, pairs=frequent)), totals
 
 
 def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", least: int = LEAST, inside: int = INSIDE, top: int = TOP, shared_words: int = SHARED_WORDS) -> DataFrame:
