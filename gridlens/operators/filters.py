@@ -15,9 +15,9 @@ into the Parquet scan where the column allows it.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridlens.functions.time import utc_instant
@@ -99,3 +99,16 @@ def all_of(filters: Iterable[Column]) -> Column:
     for f in filters:
         cond = cond & f
     return cond
+
+
+def value_counts(df: DataFrame, filters: Mapping[str, Column], columns: Sequence[str]) -> DataFrame:
+    """(column_name, value, records): the values of each of ``columns`` in the rows that pass the filters on all other columns.
+
+    These are the choices of a set filter, with what each would show. ``filters`` has a condition per filtered column. A
+    row that passes all of them counts for every column, one that fails a single filter only for that column.
+    """
+    passed = {c: F.coalesce(condition, F.lit(False)) for c, condition in filters.items()}
+    failed = sum((F.when(p, 0).otherwise(1) for p in passed.values()), F.lit(0))
+    choices = [F.when((failed == 0) | ((failed == 1) & ~passed[c]) if c in passed else failed == 0, F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))) for c in columns]
+    counted = df.select(F.explode(F.array_compact(F.array(*choices))).alias("choice"))
+    return counted.groupBy("choice.column_name", "choice.value").agg(F.count("*").alias("records"))

@@ -90,3 +90,13 @@ def group_expand(
     child = by[len(path)]
     aggs = group_aggregates(df, by, values)
     return rows.groupBy(child).agg(*aggs)
+
+
+def pivot_sum(df: DataFrame, by: Sequence[str], spread: str, value: str, name: str) -> DataFrame:
+    """One row per group of ``by``: ``leaf_count``, the sum of ``value``, and in map ``name`` the sum per value of ``spread``.
+
+    The values are taken from the data, and there may be any number of them. Rows where ``spread`` is null count in the group's sum only.
+    """
+    parts = df.groupBy(*by, spread).agg(F.count("*").alias("_n"), F.sum(value).alias("_sum"))
+    entries = F.collect_list(F.when(F.col(spread).isNotNull(), F.struct(spread, "_sum")))
+    return parts.groupBy(*by).agg(F.sum("_n").alias("leaf_count"), F.sum("_sum").alias(f"sum_{value}"), F.map_from_entries(entries).alias(name))

@@ -18,7 +18,7 @@ Two ways to reach a page:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -136,3 +136,33 @@ def read_page(saved: DataFrame, page: int, size: int = 100) -> DataFrame:
 def last_page_number(total_rows: int, size: int = 100) -> int:
     """The number of the last page of ``total_rows`` rows (0 for none)."""
     return (total_rows + size - 1) // size
+
+
+def _beyond(order: Sort, position: Mapping[str, object], forward: bool) -> Column:
+    """Whether a row comes after (or before) a position in the order, which need not be a row of the table."""
+    found, equal = F.lit(False), F.lit(True)
+    for name, direction in order:
+        value, last = position[name], (direction == "desc")
+        if value is None:
+            beyond = F.lit(False) if last == forward else F.col(name).isNotNull()
+        else:
+            beyond = F.col(name) > F.lit(value) if last != forward else F.col(name) < F.lit(value)
+            beyond = F.coalesce(beyond, F.lit(last == forward))
+        found |= equal & beyond
+        equal &= F.col(name).eqNullSafe(F.lit(value))
+    return found
+
+
+def page_beside(df: DataFrame, key: Sequence[str], sort: Sort, position: Mapping[str, object], size: int = 100, forward: bool = True) -> DataFrame:
+    """The ``size`` rows directly after ``position``, or before it, in the order of ``sort`` and ``key``, with ``pos`` from 1.
+
+    ``position`` has the values of the sort and key columns of the row that the user is on. Rows on its other side are
+    filtered out before anything is sorted, so a page costs the same however deep it lies.
+    """
+    _check_page(1, size)
+    order = [*((name, direction.lower()) for name, direction in sort), *((k, "asc") for k in key if k not in dict(sort))]
+    rows = df.where(_beyond(order, position, forward))
+    back = [(name, "asc" if direction == "desc" else "desc") for name, direction in order]
+    page = rows.orderBy(*sort_columns(order if forward else back)).limit(size)
+    # at most a page of rows reaches this window
+    return page.withColumn("pos", F.row_number().over(Window.orderBy(*sort_columns(order))).cast("int"))

@@ -11,6 +11,7 @@ from gridlens.plans.grid import edit_winners_sql
 from gridlens.plans.tables import read_table
 from gridlens.schemas import QUERY_RUNS
 from gridlens.session import fresh_work_path
+from gridlens.sinks.files import snapshot
 
 
 def classified_edits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,8 +30,9 @@ def validate_edit_log(classified: DataFrame, quarantine_path: str) -> DataFrame:
 
 def edit_log_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each edit as applied, superseded or rejected with a reason; rejections are quarantined."""
-    path = fresh_work_path(spark, "edit-quarantine")
-    return validate_edit_log(classified_edits(spark, data_dir), path)
+    # saved once, as both the quarantine and the result are read from it
+    classified = snapshot(classified_edits(spark, data_dir), fresh_work_path(spark, "classified-edits"))
+    return validate_edit_log(classified, fresh_work_path(spark, "edit-quarantine"))
 
 
 def _types_for_sql() -> dict[str, str]:
@@ -58,7 +60,7 @@ def edit_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Edits, rows touched and edits that took effect, per editing user and UTC day."""
     classified = classified_edits(spark, data_dir)
     return classified.groupBy("edited_by", utc_day("edited_at").alias("day")).agg(
-        F.countDistinct("edit_id").alias("edits"),
+        F.count("*").alias("edits"),
         F.countDistinct("query_id").alias("rows"),
         F.count_if(F.col("outcome") == "applied").alias("applied"),
     )

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gridlens.functions.time import utc_instant
+from gridlens.operators.compare import compare_versions, save_version
 from gridlens.operators.editing import apply_edits
 from gridlens.plans.grid import EDITED_RECORDS_SQL
 from gridlens.plans.tables import (
@@ -99,3 +101,31 @@ FAILED_QUERIES_EXPORT_SQL = f"""
 SELECT query_id, user_name, warehouse_name, error_code, error_message, query_text, start_time
 FROM ({FINAL_RECORDS_SQL}) WHERE execution_status IN ('FAIL', 'INCIDENT')
 """
+
+
+def snapshot_compare(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What differs between the query table as exported before December 2026 and today's edited one."""
+    base = fresh_work_path(spark, "versions")
+    before = read_table(spark, data_dir, "query_runs").where(F.col("exported_at") < F.lit(utc_instant("2026-12-01")))
+    save_version(latest_records(before), "query_id", f"{base}/old")
+    save_version(edited_final_records(spark, data_dir, EDITABLE_COLUMNS), "query_id", f"{base}/new")
+    return compare_versions(spark, f"{base}/old", f"{base}/new", "query_id")
+
+
+def _snapshot_compare_sql() -> str:
+    names = [f.name for f in QUERY_RUNS.fields]
+    differs = ", ".join(f"CASE WHEN o.{c} IS DISTINCT FROM n.{c} THEN '{c}' END" for c in names)
+    return f"""
+WITH o AS (SELECT * FROM query_runs WHERE exported_at < TIMESTAMPTZ '2026-12-01 00:00:00+00'
+           QUALIFY row_number() OVER (PARTITION BY query_id ORDER BY exported_at DESC) = 1),
+n AS ({EDITED_SNAPSHOT_SAVE_SQL}),
+c AS (SELECT coalesce(o.query_id, n.query_id) AS query_id,
+             CASE WHEN o.query_id IS NULL THEN 'added' WHEN n.query_id IS NULL THEN 'removed' ELSE 'changed' END AS change,
+             list_filter([{differs}], lambda x: x IS NOT NULL) AS found
+      FROM o FULL JOIN n ON o.query_id = n.query_id)
+SELECT query_id, change, CASE WHEN change = 'changed' THEN found ELSE [] END AS changed_columns
+FROM c WHERE change <> 'changed' OR len(found) > 0
+"""
+
+
+SNAPSHOT_COMPARE_SQL = _snapshot_compare_sql()

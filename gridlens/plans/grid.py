@@ -389,3 +389,72 @@ WITH final AS ({FINAL_RECORDS_SQL})
 SELECT query_id, warehouse_name FROM final
 WHERE warehouse_name = 'BI_SHARED_XL' OR warehouse_name IS NULL
 """
+
+
+FACET_COLUMNS = ("warehouse_name", "execution_status", "query_type", "role_name", "user_name", "database_name", "error_code")
+
+
+def filter_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The values to choose from in seven set filters, counted under the filters set on the other columns: failed SELECTs on the shared BI warehouse or none."""
+    set_now = {
+        "warehouse_name": filters.filter_set("warehouse_name", ["BI_SHARED_XL", None]),
+        "execution_status": filters.filter_set("execution_status", ["FAIL", "INCIDENT"]),
+        "query_type": filters.filter_set("query_type", ["SELECT"]),
+    }
+    return filters.value_counts(final_records(spark, data_dir), set_now, FACET_COLUMNS)
+
+
+def _value_counts_sql() -> str:
+    set_now = {
+        "warehouse_name": "(warehouse_name = 'BI_SHARED_XL' OR warehouse_name IS NULL)",
+        "execution_status": "execution_status IN ('FAIL', 'INCIDENT')",
+        "query_type": "query_type = 'SELECT'",
+    }
+    return " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, {c} AS value, count(*) AS records FROM ({FINAL_RECORDS_SQL}) "
+        f"WHERE {' AND '.join(f for own, f in set_now.items() if own != c)} GROUP BY {c}"
+        for c in FACET_COLUMNS
+    )
+
+
+FILTER_VALUE_COUNTS_SQL = _value_counts_sql()
+
+
+def page_turn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pages of 100 before and after one row, by warehouse, then most rows produced.
+
+    The row is the one with the greatest query_id of those that produced no known number of rows.
+    """
+    records = final_records(spark, data_dir).select("query_id", "warehouse_name", "rows_produced")
+    sort = [("warehouse_name", "asc"), ("rows_produced", "desc")]
+    found = records.where("rows_produced is null").agg(F.max_by(F.struct("*"), "query_id").alias("row")).first()["row"]
+    columns = ["query_id", "warehouse_name", "rows_produced", "pos"]
+    if found is None:
+        return records.limit(0).select(F.lit("next").alias("page"), "*", F.lit(0).alias("pos"))
+    next_page, previous = (paging.page_beside(records, ["query_id"], sort, found.asDict(), forward=forward) for forward in (True, False))
+    return next_page.select(F.lit("next").alias("page"), *columns).union(previous.select(F.lit("previous").alias("page"), *columns))
+
+
+PAGE_TURN_SQL = f"""
+WITH numbered AS (SELECT query_id, warehouse_name, rows_produced,
+                         row_number() OVER (ORDER BY warehouse_name NULLS FIRST, rows_produced DESC NULLS LAST, query_id) AS n
+                  FROM ({FINAL_RECORDS_SQL})),
+here AS (SELECT n AS h FROM numbered WHERE rows_produced IS NULL ORDER BY query_id DESC LIMIT 1)
+SELECT CASE WHEN n > h THEN 'next' ELSE 'previous' END AS page, query_id, warehouse_name, rows_produced,
+       CAST(CASE WHEN n > h THEN n - h ELSE n - greatest(h - 101, 0) END AS INTEGER) AS pos
+FROM numbered, here WHERE n <> h AND abs(n - h) <= 100
+"""
+
+
+def pivot_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Query time per user, spread over the statuses found in the data."""
+    return grouping.pivot_sum(final_records(spark, data_dir), ["user_name"], "execution_status", "total_elapsed_ms", "by_status")
+
+
+PIVOT_SUM_SQL = f"""
+WITH parts AS (SELECT user_name, execution_status, count(*) AS n, CAST(sum(total_elapsed_ms) AS BIGINT) AS ms
+               FROM ({FINAL_RECORDS_SQL}) GROUP BY 1, 2)
+SELECT user_name, CAST(sum(n) AS BIGINT) AS leaf_count, CAST(sum(ms) AS BIGINT) AS sum_total_elapsed_ms,
+       map_from_entries(list((execution_status, ms))) AS by_status
+FROM parts GROUP BY 1
+"""

@@ -15,7 +15,8 @@ from gridlens.functions.time import MICROS_PER_HOUR, utc_day, whole_seconds_betw
 from gridlens.plans.tables import FINAL_RECORDS_SQL, latest_records, table_path
 from gridlens.schemas import QUERY_RUNS
 from gridlens.session import fresh_work_path
-from gridlens.sinks.history_table import compact, merge_batch, merged_batches, read_history_table
+from gridlens.sinks.history_table import merge_batch, merged_batches, read_history_table
+from gridlens.sinks.usage_table import merge_usage, read_usage
 
 STATUSES = ("SUCCESS", "FAIL", "INCIDENT", "RUNNING", "QUEUED")
 LATE_AFTER_MICROS = 24 * MICROS_PER_HOUR
@@ -89,28 +90,32 @@ def _day_of(records: DataFrame):
     return F.col(EXPORT_DAY) if EXPORT_DAY in records.columns else utc_day("exported_at")
 
 
-def export_days(records: DataFrame) -> list:
-    """The UTC export days of the records, oldest first (one value per day of the feed)."""
-    days = records.select(_day_of(records).alias("d")).distinct().orderBy("d")
-    return [r[0] for r in days.collect()]
+def export_batches(records: DataFrame, days: int = 1) -> list[tuple[str, Column]]:
+    """Batches of ``days`` UTC export days each, oldest first: a label, and the condition that selects the records.
+
+    The label tells the days and what was delivered for them, so a day that comes again with more records is a new batch.
+    One row per batch is gathered.
+    """
+    number = F.floor(F.unix_date(_day_of(records)) / days)
+    content = F.sum(F.xxhash64("query_id", "exported_at").cast("decimal(38,0)"))
+    found = records.groupBy(number.alias("n")).agg(F.min(_day_of(records)).alias("first"), F.count("*").alias("records"), content.alias("content"))
+    return [
+        (f"{r['first'].isoformat()}, {days} days, {r['records']} records, {r['content']}", number == r["n"])
+        for r in found.where("n is not null").orderBy("n").collect()
+    ]
 
 
 def merge_daily_batches(spark: SparkSession, records: DataFrame, target: str) -> DataFrame:
     """Merge ``records`` into ``target`` one UTC export day at a time, oldest first.
 
-    Days already marked as merged are skipped, so a stopped run resumes at
-    the first unmerged day; re-merging a day changes nothing anyway.  Records
+    Batches already merged are skipped, so a stopped run resumes at the first unmerged day; re-merging one changes
+    nothing anyway. A day that is delivered again with other records is merged again. Records
     staged by ``stage_by_export_day`` are read one day folder per batch.
     """
     done = merged_batches(spark, target)
-    day_of = _day_of(records)
-    for day in export_days(records):
-        label = day.isoformat()
-        if label in done:
-            continue
-        batch = records.where(day_of == F.lit(day)).select(*QUERY_RUNS.names)
-        merge_batch(spark, batch, target, label)
-    compact(spark, target)
+    for label, condition in export_batches(records):
+        if label not in done:
+            merge_batch(spark, records.where(condition).select(*QUERY_RUNS.names), target, label)
     return read_history_table(spark, target)
 
 
@@ -139,6 +144,32 @@ FROM final f JOIN days d ON f.query_id = d.query_id
 """
 
 
+def refresh_usage(spark: SparkSession, records: DataFrame, target: str, days: int = 7) -> DataFrame:
+    """Bring the usage summary in ``target`` up to date with ``records``, one batch of export days after the other."""
+    done = merged_batches(spark, target)
+    for label, condition in export_batches(records, days):
+        if label not in done:
+            merge_usage(spark, records.where(condition), target, label)
+    return read_usage(spark, target)
+
+
+def usage_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Queries, failures, users and time per UTC day and warehouse, kept current while history arrives week by week."""
+    base = fresh_work_path(spark, "usage")
+    staged = stage_by_export_day(spark, read_history_files(spark, table_path(data_dir, "query_runs")), f"{base}/batches")
+    return refresh_usage(spark, staged, f"{base}/summary")
+
+
+USAGE_SUMMARY_REFRESH_SQL = f"""
+SELECT CAST(timezone('UTC', start_time) AS DATE) AS day, warehouse_id, count(*) AS queries,
+       count(*) FILTER (WHERE execution_status IN ('FAIL', 'INCIDENT')) AS failed,
+       count(*) FILTER (WHERE execution_status IN ('RUNNING', 'QUEUED')) AS in_flight,
+       count(DISTINCT user_name) AS users, CAST(sum(total_elapsed_ms) AS BIGINT) AS sum_elapsed_ms,
+       CAST(sum(bytes_scanned) AS BIGINT) AS sum_bytes_scanned
+FROM ({FINAL_RECORDS_SQL}) GROUP BY 1, 2
+"""
+
+
 def write_day_folders(records: DataFrame, path: str) -> None:
     """Write records partitioned by ``start_day``; only the days present are replaced."""
     (

@@ -12,7 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.functions.text import is_blank
+from gridlens.functions.time import utc_day
+from gridlens.operators.sketches import daily_sketches, last_days
 from gridlens.plans.tables import FINAL_RECORDS_SQL, final_records, read_table
+from gridlens.session import fresh_work_path
+from gridlens.sinks.files import snapshot
 
 
 def user_role_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,3 +194,19 @@ FROM final f JOIN warehouse_defs d ON f.warehouse_id = d.warehouse_id
 WHERE f.warehouse_id IS NOT NULL
 GROUP BY f.warehouse_id, d.warehouse_size
 """
+
+
+def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day: runs, about how many users, and typical run times over the last 30 days, from saved daily summaries."""
+    records = final_records(spark, data_dir).select(utc_day("start_time").alias("day"), "user_name", "total_elapsed_ms")
+    saved = snapshot(daily_sketches(records, "day", "user_name", "total_elapsed_ms"), fresh_work_path(spark, "daily-usage"))
+    found = last_days(saved, 30, {"p50_ms": 0.5, "p95_ms": 0.95})
+    return found.withColumnsRenamed({"n": "runs", "distinct": "users"})
+
+
+# DuckDB text: the exact number of users, and how many runs took less, or no longer, than each given time.
+EXACT_ROLLING_USERS_SQL = f"""
+WITH runs AS (SELECT CAST(timezone('UTC', start_time) AS DATE) AS day, user_name, total_elapsed_ms FROM ({FINAL_RECORDS_SQL}))
+SELECT d.day, count(*) AS runs, count(DISTINCT user_name) AS users, list(total_elapsed_ms ORDER BY total_elapsed_ms) AS times
+FROM (SELECT DISTINCT day FROM runs) d JOIN runs r ON r.day BETWEEN d.day - 29 AND d.day GROUP BY 1
+"""

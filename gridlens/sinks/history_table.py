@@ -1,62 +1,25 @@
 """A table of the latest record per query, kept up to date by batches that never rewrite what is there.
 
-Each batch is reduced to its latest record per query and written to a folder of its own under ``<target>/parts``. A
-manifest lists the folders that make up the table and the labels of the merged batches; it is written last, under
-the next free version number, so a batch is either wholly in the table or not at all. A merge that stops before its
-manifest leaves an unlisted folder, which no reader sees.
-
-Readers take, per query, the record with the greatest ``exported_at`` over the listed folders, and the union of the
+Each batch is reduced to its latest record per query and becomes a folder of the table (see ``gridlens.sinks.folders``).
+Readers take, per query, the record with the greatest ``exported_at`` over all folders, and the union of the
 export days seen (``export_days``). So the order of the batches doesn't matter, and merging one twice changes nothing.
-Every ``COMPACT_AT`` batches the folders are compacted into one with a row per query. Older folders stay for readers
-that still use an earlier manifest. One writer merges at a time; a second one fails on the version number.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.functions.time import utc_day
+from gridlens.sinks import folders
 
 DAYS_COLUMN = "export_days"
-COMPACT_AT = 32
-
-
-def _fs(spark: SparkSession, path: str):
-    """The Hadoop path and file system for ``path`` (local, HDFS or an object store)."""
-    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def _manifest(spark: SparkSession, target: str) -> dict:
-    """The newest manifest: its ``version``, the table's ``folders`` and the merged ``labels``."""
-    folder, fs = _fs(spark, f"{target}/manifests")
-    names = [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
-    versions = [int(n.removesuffix(".json")) for n in names if n.endswith(".json")]
-    if not versions:
-        return {"version": 0, "folders": [], "labels": []}
-    text = spark.read.text(f"{target}/manifests/{max(versions)}.json", wholetext=True).first()[0]
-    return json.loads(text)
-
-
-def _commit(spark: SparkSession, target: str, manifest: dict) -> None:
-    """Write the manifest beside its final name, then rename it, which fails if that version exists."""
-    name = f"{target}/manifests/{manifest['version']}.json"
-    draft, fs = _fs(spark, f"{name}.{uuid.uuid4().hex}.draft")
-    out = fs.create(draft, False)
-    out.write(bytearray(json.dumps(manifest).encode()))
-    out.close()
-    final, _ = _fs(spark, name)
-    if fs.exists(final) or not fs.rename(draft, final):
-        raise RuntimeError(f"another writer has committed version {manifest['version']} of {target}")
+RECORDS = "records"
 
 
 def merged_batches(spark: SparkSession, target: str) -> set[str]:
     """Labels of the batches already merged into ``target``."""
-    return set(_manifest(spark, target)["labels"])
+    return set(folders.read_manifest(spark, target)["labels"])
 
 
 def _latest(records: DataFrame) -> DataFrame:
@@ -69,31 +32,15 @@ def _latest(records: DataFrame) -> DataFrame:
     return merged.select("query_id", "_record.*", DAYS_COLUMN)
 
 
-def _add(spark: SparkSession, rows: DataFrame, target: str, manifest: dict, keep: list[str], labels: list[str]) -> None:
-    folder = f"parts/{uuid.uuid4().hex}"
-    rows.write.mode("errorifexists").parquet(f"{target}/{folder}")
-    _commit(spark, target, {"version": manifest["version"] + 1, "folders": [*keep, folder], "labels": labels})
-
-
 def merge_batch(spark: SparkSession, batch: DataFrame, target: str, label: str | None = None) -> None:
     """Upsert the records of ``batch`` (query_runs columns) into ``target``."""
-    manifest = _manifest(spark, target)
-    labels = sorted({*manifest["labels"], *([label] if label else [])})
-    rows = _latest(batch.withColumn(DAYS_COLUMN, F.array(utc_day("exported_at"))))
-    _add(spark, rows, target, manifest, manifest["folders"], labels)
-    if len(manifest["folders"]) + 1 >= COMPACT_AT:
-        compact(spark, target)
-
-
-def compact(spark: SparkSession, target: str) -> None:
-    """Write the table anew as one folder with a row per query, and make that the newest version."""
-    manifest = _manifest(spark, target)
-    if len(manifest["folders"]) > 1:
-        _add(spark, read_history_table(spark, target), target, manifest, [], manifest["labels"])
+    manifest = folders.read_manifest(spark, target)
+    added = folders.write_folder(_latest(batch.withColumn(DAYS_COLUMN, F.array(utc_day("exported_at")))), target, RECORDS)
+    folders.commit(spark, target, manifest, [added], {RECORDS: _latest}, label)
 
 
 def read_history_table(spark: SparkSession, target: str) -> DataFrame:
     """The newest version of the table: query_runs columns and ``export_days``, one row per query."""
-    folders = _manifest(spark, target)["folders"]
-    rows = spark.read.parquet(*(f"{target}/{f}" for f in folders))
-    return rows if len(folders) == 1 else _latest(rows)
+    parts = folders.folders_of(folders.read_manifest(spark, target), RECORDS)
+    rows = folders.read_folders(spark, target, parts)
+    return rows if len(parts) == 1 else _latest(rows)

@@ -24,9 +24,8 @@ def _norm(value):
     if value is None:
         return None
     if isinstance(value, float):
-        if math.isnan(value):
-            return None
-        return value
+        # not equal to null, but to itself
+        return "NaN" if math.isnan(value) else value
     if isinstance(value, pd.Timestamp):
         value = value.to_pydatetime()
     if isinstance(value, dt.datetime):
@@ -35,6 +34,8 @@ def _norm(value):
         return value.astimezone(dt.timezone.utc)
     if hasattr(value, "item") and not isinstance(value, (str, bytes)):
         return _norm(value.item())
+    if isinstance(value, dict):
+        return tuple(sorted((_norm(k), _norm(v)) for k, v in value.items()))
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v) for v in value)
     return value
@@ -84,7 +85,7 @@ def assert_same(df, sql: str, data_dir: str, check_names: bool = True) -> None:
 
     def key(row):
         return _sort_key([v for i, v in enumerate(row) if i not in float_cols]) + tuple(
-            (row[i] is None, round(row[i], 4) if row[i] is not None else 0.0) for i in sorted(float_cols)
+            (row[i] is None, row[i] == "NaN", round(row[i], 4) if row[i] not in (None, "NaN") else 0.0) for i in sorted(float_cols)
         )
 
     for a, e in zip(sorted(actual, key=key), sorted(expected, key=key)):

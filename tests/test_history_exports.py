@@ -20,9 +20,15 @@ CASES = [
     (exports, "edited_snapshot_save"),
     (exports, "sink_csv"),
     (exports, "failed_queries_export"),
+    (exports, "snapshot_compare"),
+    (history, "usage_summary_refresh"),
 ]
 
 
+def export_days(records) -> list:
+    return sorted(r[0] for r in records.select(history.utc_day("exported_at")).distinct().collect())
+
+
 @pytest.mark.parametrize("module,name", CASES, ids=[c[1] for c in CASES])
 @pytest.mark.parametrize("which", ["sf001", "odd_dir"])
 def test_job_matches_sql(spark, request, which, module, name):
@@ -37,7 +43,7 @@ def test_merge_matches_sql(spark, sf0001):
 
 def test_merge_resumes_and_ignores_repeats(spark, odd_dir, scratch_dir):
     records = history.read_history_files(spark, os.path.join(odd_dir, "query_runs.parquet"))
-    days = history.export_days(records)
+    days = export_days(records)
     target = os.path.join(scratch_dir, "target")
     # A first run that stops after a few days.
     first = records.where(F.to_date("exported_at") <= F.lit(days[3]))
@@ -128,8 +134,10 @@ def test_csv_round_trip_of_events(spark, odd_dir, scratch_dir):
 def test_staged_batches_keep_every_row_and_prune_by_day(spark, odd_dir, scratch_dir):
     records = history.read_history_files(spark, os.path.join(odd_dir, "query_runs.parquet"))
     staged = history.stage_by_export_day(spark, records, os.path.join(scratch_dir, "staged"))
-    days = history.export_days(staged)
-    assert days == history.export_days(records)
+    days = export_days(staged)
+    assert days == export_days(records)
+    labels = [label for label, _ in history.export_batches(records)]
+    assert labels == [label for label, _ in history.export_batches(staged)] and len(labels) == len(days)
     assert staged.drop(history.EXPORT_DAY).exceptAll(records).count() == 0 and staged.count() == records.count()
     one = staged.where(F.col(history.EXPORT_DAY) == F.lit(days[0]))
     plan = one._jdf.queryExecution().executedPlan().toString()
@@ -139,7 +147,7 @@ def test_staged_batches_keep_every_row_and_prune_by_day(spark, odd_dir, scratch_
 def test_merge_loses_nothing(spark, odd_dir, scratch_dir, monkeypatch):
     """Null start times, a stop before the manifest, batches in reverse order and one merged twice."""
     from gridlens.schemas import QUERY_RUNS
-    from gridlens.sinks import history_table
+    from gridlens.sinks import folders, history_table
 
     rows = history.read_history_files(spark, os.path.join(odd_dir, "query_runs.parquet"))
     one = rows.limit(1).drop("query_id", "start_time").withColumn("start_time", F.lit(None).cast("timestamp"))
@@ -147,7 +155,7 @@ def test_merge_loses_nothing(spark, odd_dir, scratch_dir, monkeypatch):
     target = os.path.join(scratch_dir, "nulls")
     history_table.merge_batch(spark, a, target, "1")
     with monkeypatch.context() as stop:
-        stop.setattr(history_table, "_commit", lambda *_: (_ for _ in ()).throw(KeyboardInterrupt))
+        stop.setattr(folders, "_publish", lambda *_: (_ for _ in ()).throw(KeyboardInterrupt))
         with pytest.raises(KeyboardInterrupt):
             history_table.merge_batch(spark, b, target, "2")
     assert history_table.merged_batches(spark, target) == {"1"}
@@ -155,12 +163,40 @@ def test_merge_loses_nothing(spark, odd_dir, scratch_dir, monkeypatch):
     history_table.merge_batch(spark, b, target, "2")
     assert sorted(r.query_id for r in history_table.read_history_table(spark, target).collect()) == ["a", "b"]
 
-    monkeypatch.setattr(history_table, "COMPACT_AT", 4)
+    monkeypatch.setattr(folders, "FANOUT", 2)
     target = os.path.join(scratch_dir, "reverse")
-    days = history.export_days(rows)
+    days = export_days(rows)
     cuts = [days[i : i + 25] for i in range(0, len(days), 25)][::-1]
     for cut in [*cuts, cuts[0]]:
         history_table.merge_batch(spark, rows.where(history.utc_day("exported_at").isin(cut)), target)
     got = history_table.read_history_table(spark, target).select("query_id", "exported_at", "execution_status")
     expected = history.latest_records(rows).select(*got.columns)
     assert sorted(map(str, got.collect())) == sorted(map(str, expected.collect()))
+
+
+def test_a_day_delivered_in_parts_is_complete(spark, odd_dir, scratch_dir):
+    records = history.read_history_files(spark, os.path.join(odd_dir, "query_runs.parquet"))
+    day = export_days(records)[2]
+    whole = records.where(history.utc_day("exported_at") == F.lit(day))
+    target = os.path.join(scratch_dir, "parts")
+    history.merge_daily_batches(spark, whole.where(F.crc32("query_id") % 2 == 0), target)
+    merged = history.merge_daily_batches(spark, whole, target)
+    assert sorted(r[0] for r in merged.select("query_id").collect()) == sorted(r[0] for r in whole.select("query_id").distinct().collect())
+
+
+def test_usage_is_right_for_any_order_repeats_and_a_stop(spark, odd_dir, scratch_dir, monkeypatch):
+    from gridlens.sinks import folders, usage_table
+
+    records = history.read_history_files(spark, os.path.join(odd_dir, "query_runs.parquet"))
+    monkeypatch.setattr(folders, "FANOUT", 3)
+    target = os.path.join(scratch_dir, "usage")
+    batches = [condition for _, condition in history.export_batches(records, 20)]
+    batches = [*batches[1::2], *batches[::2]]
+    usage_table.merge_usage(spark, records.where(batches[0]), target)
+    with monkeypatch.context() as stop:
+        stop.setattr(folders, "_publish", lambda *_: (_ for _ in ()).throw(KeyboardInterrupt))
+        with pytest.raises(KeyboardInterrupt):
+            usage_table.merge_usage(spark, records.where(batches[1]), target)
+    for condition in [*batches, batches[0]]:
+        usage_table.merge_usage(spark, records.where(condition), target)
+    assert_same(usage_table.read_usage(spark, target), history.USAGE_SUMMARY_REFRESH_SQL, odd_dir)

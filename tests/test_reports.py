@@ -33,6 +33,12 @@ CASES = [
     (users, "warehouse_size_changes"),
     (tuning, "auto_suspend_review"),
     (tuning, "query_shape_trend"),
+    (tuning, "cold_start_review"),
+    (tuning, "slow_query_neighbours"),
+    (tuning, "failure_recovery"),
+    (grid, "filter_value_counts"),
+    (grid, "page_turn"),
+    (grid, "pivot_sum"),
     (grid, "open_tree_pages"),
     (grid, "filter_text"),
     (exports, "edit_undo_view"),
@@ -56,6 +62,8 @@ def test_job_matches_sql(spark, request, which, module, name):
 def test_tables_read_by_sql_texts(spark):
     texts = {
         "select * from a.Orders o join \"Big One\" using (id) where x = 'from nowhere' -- from comment": ["a.orders", '"Big One"'],
+        'select 1 from A, b.c x, "D,e" as y , f join g on 1 = 1, h where k in (1, 2) group by l, m': ["a", "b.c", '"D,e"', "f", "g"],
+        "select * from a, lateral flatten(input => x) b": ["a"],
         "WITH t AS (SELECT 1 FROM src), u as (select extract(day from ts) from t) SELECT * FROM u JOIN t": ["src"],
         "MERGE INTO d USING s ON d.währung = s.währung": ["s"],
         "delete from gone where id in (select id from table(flatten(x)))": [],
@@ -97,3 +105,19 @@ def test_queries_that_end_on_the_hour_do_not_run_in_the_next(spark, odd_dir, scr
     rows.select(*one.columns).write.parquet(f"{scratch_dir}/query_runs.parquet")
     found = workload.peak_concurrency(spark, scratch_dir).orderBy("hour").collect()
     assert [(r.queries_started, r.peak_running) for r in found] == [(2, 2), (2, 1)]
+
+
+def test_rolling_users_and_times_are_near_the_exact_ones(spark, odd_dir):
+    import math
+
+    from oracle import duck_connect, spark_rows
+
+    exact = {day: (runs, n, times) for day, runs, n, times in duck_connect(odd_dir).execute(users.EXACT_ROLLING_USERS_SQL).fetchall()}
+    found = spark_rows(users.rolling_active_users(spark, odd_dir))
+    assert {r[0] for r in found} == set(exact) and len(found) == len(exact)
+    for day, runs, distinct, *quantiles in found:
+        n, number, times = exact[day]
+        assert runs == n and abs(distinct - number) <= 0.05 * number
+        for q, value in zip((0.5, 0.95), quantiles, strict=True):
+            at, off = math.ceil(q * n), math.ceil(n / 100)
+            assert times[max(at - off, 1) - 1] <= value <= times[min(at + off, n) - 1]
