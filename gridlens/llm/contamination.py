@@ -84,25 +84,25 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id
     for more in hits[1:]:
         hits[0] = hits[0].unionByName(more)
     aligned = saved(hits[0].distinct(), "benchmark-hits")
-    candidates = aligned.groupBy(key).agg(F.collect_list(F.struct("item", "span", "shift")).alias("hits"))
-    compared = (
-        docs.select(key, text)
-        .join(candidates, key)
-        .select(key, words(text).alias("doc_words"), "hits")
-        .select(key, "doc_words", F.inline("hits"))
-        .join(items.select("item", "words", "ids"), "item")
-    )
-    first = F.greatest(F.lit(0), -F.col("shift"))
-    last = F.least(F.size("words"), F.size("doc_words") - F.col("shift")) - F.col("span")
-    places = F.when(last >= first, F.sequence(first.cast("int"), last.cast("int"))).otherwise(F.array().cast("array<int>"))
+    found = aligned.groupBy(key, "item", "span").agg(F.collect_list(F.col("shift").cast("int")).alias("shifts")).join(items.select("item", "words", "ids"), "item")
+    found = found.groupBy(key).agg(F.collect_list(F.struct("words", "ids", "span", "shifts")).alias("found"))
+
+    def checked(own: Column) -> Column:
+        """Per item its ids and the runs of words in which it agrees with a document's `own` words."""
+
+        def runs(item: Column, shift: Column) -> Column:
+            first = F.greatest(F.lit(0), -shift)
+            last = F.least(F.size(item.words), F.size(own) - shift) - item.span
+            places = F.when(last >= first, F.sequence(first, F.greatest(first, last))).otherwise(F.array().cast("array<int>"))
+            agree = F.filter(places, lambda at: F.slice(item.words, at + 1, item.span) == F.slice(own, at + shift + 1, item.span))
+            return F.transform(agree, lambda at: F.struct((at + shift).alias("start"), (at + shift + item.span).alias("end")))
 
-    def agrees(at: Column) -> Column:
-        return F.slice("words", at + 1, F.col("span")) == F.slice("doc_words", (at + F.col("shift") + 1).cast("int"), F.col("span"))
+        return F.transform("found", lambda item: F.struct(item.ids.alias("ids"), F.flatten(F.transform(item.shifts, lambda shift: runs(item, shift))).alias("runs")))
 
-    runs = F.transform(F.filter(places, agrees), lambda at: F.struct((at + F.col("shift")).alias("start"), (at + F.col("shift") + F.col("span")).alias("end")))
-    found = compared.select(key, "ids", runs.alias("runs"))
+    # the words are made once per document and bound to a name, however many alignments are checked
+    compared = docs.select(key, text).join(found, key).select(key, F.explode(F.transform(F.array(words(text)), checked)).alias("found"))
     covered = F.aggregate(
-        F.array_sort(F.flatten(F.collect_list("runs"))),
+        F.array_sort(F.flatten(F.transform("found", lambda item: item.runs))),
         F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("end")),
         lambda done, run: F.struct(
             (done.n + F.greatest(F.lit(0), run.end - F.greatest(run.start, done.end))).alias("n"),
@@ -110,8 +110,8 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id
         ),
         lambda done: done.n,
     )
-    ids = F.collect_list(F.when(F.size("runs") > 0, F.col("ids")))
-    return found.groupBy(key).agg(covered.alias("n_hit"), F.array_sort(F.array_distinct(F.flatten(ids))).alias("items")).where("n_hit > 0")
+    ids = F.flatten(F.transform(F.filter("found", lambda item: F.size(item.runs) > 0), lambda item: item.ids))
+    return compared.select(key, covered.alias("n_hit"), F.array_sort(F.array_distinct(ids)).alias("items")).where("n_hit > 0")
 
 
 def with_contamination(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", share: int = 20) -> DataFrame:

@@ -87,3 +87,11 @@ def test_personal_data_of_every_document(spark, odd_dir):
         assert [r.n_email, r.n_ip, r.n_card, r.n_phone] == [sum(s[1] == kind for s in spans) for kind in range(4)]
         listed = ",".join(f"{KINDS[kind]}:{start}:{end}" for start, kind, end in spans)
         assert r.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+
+
+def test_a_word_repeated_very_often(spark):
+    benchmark = lambda item: spark.createDataFrame([(1, item), (2, "b a")], "item_id long, text string")
+    for item, n in (("a", 1_000_000), ("a " * 14, 50_000)):
+        docs = spark.createDataFrame([(1, "a " * n + "b")], "doc_id long, text string")
+        found = with_contamination(docs, benchmark(item)).first()
+        assert (found.n_words, found.n_hit, found.items) == (n + 1, n, ["1"])
