@@ -4,8 +4,9 @@
    sketch: a bitmap in which every sample flips one bit. Texts with equal sets are represented by one of them.
 2. Sets that share a band key meet in a block. Each key has a star: its members around the smallest id. Small stars
    share a block and large ones are cut into blocks that meet pairwise, so no task holds a whole group of copies.
-3. In a block, the set bits of two sketches' XOR tell how many samples differ; pairs that may reach the threshold are
-   compared on their full sets. A block returns a spanning forest of its links, not the pairs.
+3. In a block, the set bits of two sketches' XOR tell how many samples differ. Only texts with a partner that may reach the
+   threshold are then sent to the block, and compared on their full sets. A block returns a spanning forest of its links,
+   not the pairs.
 4. The components of all links are the groups.
 
 Two sets at a similarity of 0.8 miss each other in all bands with a probability of 3 in a million; more similar ones
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from gridlens.llm.components import connected_components
 from gridlens.llm.shingles import mixed, shingle_sets
 from gridlens.llm.stars import blocks_of_shared_keys, first_of_group
-from gridlens.llm.tables import read_table, saved
+from gridlens.llm.tables import mostly_wanted, read_table, saved
 
 BANDS, ROWS = 32, 5
 SKETCH_BITS = 256
@@ -95,10 +96,16 @@ def most_odd_bits(similarity: float) -> int:
     return round(SKETCH_BITS / 2 * (1 - (1 - 2 / SKETCH_BITS) ** flips))
 
 
+def alike(sketches: list[bytes], threshold: Fraction) -> np.ndarray:
+    """Which pairs of sketches may belong to sets that reach the threshold; each is like itself."""
+    bits = np.frombuffer(b"".join(sketches), np.uint64).reshape(len(sketches), -1)
+    apart = sum(np.bitwise_count(bits[:, None, i] ^ bits[None, :, i]).astype(np.int16) for i in range(bits.shape[1]))
+    return apart <= most_odd_bits(float(threshold) - MARGIN)
+
+
 def linked_groups(texts: list[str], sketches: list[bytes], size: int, threshold: Fraction) -> np.ndarray:
     """For each text of a block, the first text of its group, where links reach the threshold on the full sets."""
-    bits = np.frombuffer(b"".join(sketches), np.uint64).reshape(len(texts), -1)
-    near = sum(np.bitwise_count(bits[:, None, i] ^ bits[None, :, i]).astype(np.int16) for i in range(bits.shape[1])) <= most_odd_bits(float(threshold) - MARGIN)
+    near = alike(sketches, threshold)
     runs, text = shingle_sets(texts, size)
     count = np.bincount(text, minlength=len(texts))
     # only shingles that several sets have can count; their incidence is multiplied in slices
@@ -137,6 +144,13 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     members = distinct.select(F.explode("bands").alias("key"), "id")
     blocks = blocks_of_shared_keys(members, sets.select("id", F.col("n_shingles").alias("size")), BLOCK_SHINGLES)
 
+    def near_sketches(rows: pa.Table) -> pa.Table:
+        """The rows of a block that have a partner with a sketch like their own."""
+        near = alike(rows["sketch"].to_pylist(), limit)
+        return rows.select(["block", "id"]).filter(pa.array(near.sum(axis=1) > 1))
+
+    blocks = saved(blocks.join(sets.select("id", "sketch"), "id").groupBy("block").applyInArrow(near_sketches, "block string, id bigint"), "near-sketches")
+
     def compare(rows: pa.Table) -> pa.Table:
         ids = rows["id"].to_numpy()
         order = np.argsort(ids)
@@ -145,7 +159,8 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
         joined = np.flatnonzero(group != np.arange(len(ids)))
         return pa.table({"a": ids[joined], "b": ids[group[joined]]})
 
-    found = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).join(blocks, "id").join(sets.select("id", "sketch"), "id")
+    texts = mostly_wanted(docs.select(F.col(key).alias("id"), F.col(text).alias("text")), "id", blocks)
+    found = texts.join(blocks.join(sets.select("id", "sketch"), "id"), "id")
     links = saved(found.groupBy("block").applyInArrow(compare, "a bigint, b bigint"), "links")
     groups = connected_components(links)
     return (
