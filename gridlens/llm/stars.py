@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridlens.llm.tables import saved
+from gridlens.llm.tables import mostly_wanted, saved
 
 #: Rows that a block holds about.
 BLOCK_ROWS = 400
@@ -20,7 +20,8 @@ def blocks_of_shared_keys(members: DataFrame, sizes: DataFrame, block_size: int)
     keys are spread over many tasks. Ids that share no key have no row.
     """
     centers = members.groupBy("key").agg(F.min("id").alias("center"), F.max("id").alias("last")).where("center <> last")
-    stars = saved(members.join(saved(centers.select("key", "center"), "shared-keys"), "key").select("center", "id").distinct().join(sizes, "id"), "stars")
+    shared = saved(centers.select("key", "center"), "shared-keys")
+    stars = saved(mostly_wanted(members, "key", shared.select(F.col("key").alias("id"))).join(shared, "key").select("center", "id").distinct().join(sizes, "id"), "stars")
     total = stars.agg(F.count("*").alias("n"), F.coalesce(F.sum("size"), F.lit(0)).alias("size")).first()
     packs = max(1, total["n"] // BLOCK_ROWS, total["size"] // block_size)
     parts = F.greatest(F.ceil(F.count("*") / BLOCK_ROWS), F.ceil(F.sum("size") / block_size), F.lit(1))

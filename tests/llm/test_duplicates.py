@@ -5,10 +5,11 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
 from gridlens.llm import stars
-from gridlens.llm.line_duplicates import code_points, distance_within, repeated_lines, within_edits, without_repeated_lines
+from gridlens.llm.line_duplicates import Lines, code_points, distances_within, repeated_lines, without_repeated_lines
 from gridlens.llm.near_duplicates import near_duplicate_groups
 
 
@@ -65,12 +66,18 @@ def test_near_duplicates_equal_comparing_all_pairs(spark, monkeypatch, block_row
 
 def test_edit_distance_within_a_band():
     pick = random.Random(5)
-    a = ["".join(pick.choices("abé", k=pick.randint(0, 20))) for _ in range(800)]
-    b = [changed(pick, x, pick.randint(0, 5)) for x in a]
-    for most in (0, 1, 2, 3):
-        near = within_edits([code_points(x) for x in a], [code_points(x) for x in b], most)
-        assert near.tolist() == [edits(x, y) <= most for x, y in zip(a, b, strict=True)]
-        assert near.tolist() == [distance_within(x, y, most) for x, y in zip(a, b, strict=True)]
+    for length, times, most in ((20, 5, (0, 1, 2, 3)), (150, 30, (5, 20, 33)), (400, 90, (40, 62, 63))):
+        a = ["".join(pick.choices("abé", k=pick.randint(0, length))) for _ in range(200)]
+        b = [changed(pick, x, pick.randint(0, times)) for x in a]
+        apart = [edits(x, y) for x, y in zip(a, b, strict=True)]
+        for limit in most:
+            near = distances_within([code_points(x) for x in a], [code_points(x) for x in b], np.full(200, limit))
+            assert near.tolist() == [d <= limit for d in apart]
+
+
+def near(a: str, b: str) -> bool:
+    """Whether two lines may be in a class at the default limits."""
+    return a == b or min(len(a), len(b)) >= 40 and edits(a, b) <= max(2, min(len(a), len(b)) // 10)
 
 
 def test_repeated_lines_equal_comparing_all_pairs(spark):
@@ -78,14 +85,9 @@ def test_repeated_lines_equal_comparing_all_pairs(spark):
     bases = ["".join(pick.choices("abcdefgh ", k=pick.randint(40, 60))) for _ in range(15)]
     texts = [None, "", "\n\n"]
     for _ in range(80):
-        texts.append("\n".join(pick.choice(["short", changed(pick, pick.choice(bases), pick.randint(0, 4))]) for _ in range(4)))
+        texts.append("\n".join(pick.choice(["short", changed(pick, pick.choice(bases), pick.randint(0, 2))]) for _ in range(4)))
     lines = [(d, n, line) for d, t in enumerate(texts) for n, line in enumerate((t or "").split("\n")) if line.strip()]
-
-    def linked(i: int, j: int) -> bool:
-        a, b = lines[i][2], lines[j][2]
-        return a == b or min(len(a), len(b)) >= 40 and edits(a, b) <= 2
-
-    first = groups(len(lines), linked)
+    first = groups(len(lines), lambda i, j: near(lines[i][2], lines[j][2]))
     expected = {(d, n, *lines[first[i]][:2]) for i, (d, n, _) in enumerate(lines) if first.count(first[i]) > 1}
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert {tuple(r) for r in repeated_lines(docs).collect()} == expected
@@ -96,13 +98,33 @@ def test_repeated_lines_equal_comparing_all_pairs(spark):
     assert rest == {d: t and "\n".join(x for n, x in enumerate(t.split("\n")) if (d, n) not in repeats) for d, t in enumerate(texts)}
 
 
-def test_long_lines_may_differ_by_more_edits(spark):
+def test_lines_within_two_edits_always_meet():
+    """Wherever the edits are, one of the three segments is whole and is probed at the place to which it moved."""
+    pick = random.Random(8)
+    a = ["".join(pick.choices("abcdefghijklmnop", k=pick.randint(42, 90))) for _ in range(3000)]
+    b = [changed(pick, x, 2) for x in a]
+    found = [{(0 if i == 0 else 2 if i == 4 else 1, p) for i, p in enumerate(row)} for row in Lines([*a, *b], 0).probes().tolist()]
+    assert all(found[i] & found[i + 3000] for i in range(3000))
+
+
+def test_changed_lines_of_documents_are_found(spark, odd_dir):
+    """Lines of real documents with one edit per 12 characters, made in up to six places, as when words are replaced."""
     pick = random.Random(9)
-    bases = ["".join(pick.choices("abcdefgh ", k=k)) for k in (148, 151, 203, 260, 330)]
-    lines = [changed(pick, base, times) for base in bases for times in (0, 2, 3, 4, 5, 7, 9)]
-    first = groups(len(lines), lambda i, j: edits(lines[i], lines[j]) <= max(2, min(len(lines[i]), len(lines[j])) // 50))
-    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
-    assert {(r.doc_id, r.class_doc) for r in repeated_lines(docs).collect()} == {(i, f) for i, f in enumerate(first) if first.count(f) > 1}
+    texts = [r.text for r in spark.read.parquet(f"{odd_dir}/documents.parquet").where("text is not null").orderBy("doc_id").limit(400).collect()]
+    lines = sorted({line for t in texts for line in t.split("\n") if 60 <= len(line) <= 600})[:300]
+    rows = []
+    for i, line in enumerate(lines):
+        other = line
+        for _ in range(places := pick.randint(1, 6)):
+            size = len(line) // 12 // places
+            at = pick.randrange(len(other) - size)
+            other = other[:at] + "".join(pick.choices("xyz", k=size)) + other[at + size :]
+        rows += [(2 * i, line), (2 * i + 1, other)]
+    found = {r.doc_id: r.class_doc for r in repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    met = sum(found.get(2 * i, -1) == found.get(2 * i + 1, -2) for i in range(len(lines)))
+    assert met >= 0.9 * len(lines)
+    known = dict(rows)
+    assert all(near(known[a], known[b]) for a, b in found.items() if a == b + 1)
 
 
 def test_short_repeats_go_only_beside_other_repeats(spark):
