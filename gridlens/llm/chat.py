@@ -48,19 +48,25 @@ def fingerprint(paths: list[str]) -> str:
     return hashlib.sha256(",".join(sorted(paths)).encode()).hexdigest()
 
 
-KNOWN_PATHS = sorted({p for layout in LAYOUTS for p in layout_paths(layout)})
+LISTS = sorted({p.split("[]")[0] for layout in LAYOUTS for p in layout_paths(layout) if "[]" in p})
 
 
-def line_fingerprint(line: str) -> Column:
-    """The fingerprint of the object in a column of JSON texts, over the paths that layouts know."""
-    lists = sorted({p.split("[]")[0] for p in KNOWN_PATHS if "[]" in p})
+def line_paths(line: str) -> Column:
+    """The field paths of the object in a column of JSON texts, with those of all entries of its lists."""
 
     def nested(name: str) -> Column:
-        return F.transform(F.json_object_keys(F.get_json_object(line, f"$.{name}[0]")), lambda k: F.concat(F.lit(f"{name}[]."), k))
+        entries = F.from_json(F.get_json_object(line, f"$.{name}"), "array<map<string, string>>")
+        return F.transform(F.flatten(F.transform(entries, F.map_keys)), lambda k: F.concat(F.lit(f"{name}[]."), k))
 
     none = F.array().cast("array<string>")
-    paths = F.concat(*(F.coalesce(p, none) for p in (F.json_object_keys(line), *map(nested, lists))))
-    return F.sha2(F.array_join(F.array_sort(F.array_intersect(paths, F.array(*map(F.lit, KNOWN_PATHS)))), ","), 256)
+    return F.concat(*(F.coalesce(p, none) for p in (F.json_object_keys(line), *map(nested, LISTS))))
+
+
+def fits_layout(paths: str, layout: tuple) -> Column:
+    """Whether the fingerprint of those paths that a layout needs is the layout's own."""
+    needed = layout_paths(layout)
+    own = F.array_sort(F.array_intersect(paths, F.array(*map(F.lit, needed))))
+    return F.sha2(F.array_join(own, ","), 256) == fingerprint(needed)
 
 
 def _turns(layout: tuple, record: str = "") -> Column:
@@ -102,12 +108,12 @@ def turns_from_table(table: DataFrame, key: str = "conv_id") -> DataFrame:
 
 def turns_from_lines(lines: DataFrame, line: str = "line", turns: str = "turns") -> DataFrame:
     """`lines` with the canonical turns of the JSON object in each `line`; null where no layout fits."""
-    record, print_ = "__record", "__fingerprint"
-    rows = lines.withColumns({record: F.from_json(line, LINE_SCHEMA), print_: line_fingerprint(line)})
+    record, paths = "__record", "__paths"
+    rows = lines.withColumns({record: F.from_json(line, LINE_SCHEMA), paths: line_paths(line)})
     found = F.lit(None).cast(TURNS)
-    for layout in LAYOUTS:
-        found = F.when(F.col(print_) == fingerprint(layout_paths(layout)), _turns(layout, f"{record}.")).otherwise(found)
-    return rows.withColumn(turns, found).drop(record, print_)
+    for layout in reversed(LAYOUTS):  # the first one that fits counts
+        found = F.when(fits_layout(paths, layout), _turns(layout, f"{record}.")).otherwise(found)
+    return rows.withColumn(turns, found).drop(record, paths)
 
 
 def escaped(text: Column) -> Column:

@@ -82,3 +82,17 @@ def test_neighbours_against_all_distances(spark):
     few = table.where("vec_id in (0, 50)")
     assert [(r.query_id, r.vec_id) for r in nearest_neighbours(few, few).orderBy("query_id").collect()] == [(0, 50), (50, 0)]
     assert nearest_neighbours(table.limit(0), table).count() == 0
+
+
+def test_lines_with_more_fields_than_their_layout(spark):
+    # Made-up chat lines.
+    lines = {
+        '{"messages": [{"role": "user", "content": "a"}, {"role": "assistant", "content": "b"}], "prompt": "x"}': [("user", "a"), ("assistant", "b")],
+        '{"messages": [{"role": "user"}, {"role": "assistant", "content": "b"}]}': [("user", None), ("assistant", "b")],
+        '{"prompt": "a", "response": "b", "input": ""}': [("user", "a"), ("assistant", "b")],
+        '{"system": "s", "prompt": "a", "response": "b"}': [("system", "s"), ("user", "a"), ("assistant", "b")],
+        '{"prompt": "a"}': None,
+        "no object": None,
+    }
+    rows = turns_from_lines(spark.createDataFrame([(line,) for line in lines], "line string")).collect()
+    assert {r.line: r.turns and [tuple(t) for t in r.turns] for r in rows} == lines
