@@ -11,7 +11,9 @@ result stays exact for meter rows of any length.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridlens.functions.time import MICROS_PER_HOUR, utc_day, utc_hour
@@ -231,3 +233,58 @@ SELECT query_hash, CAST(timezone('UTC', p.start_time) AS DATE) AS day, count(*)
 FROM pairs p JOIN totals t ON p.warehouse_id = t.warehouse_id AND p.hour = t.hour
 GROUP BY 1, 2
 """
+
+
+FORECAST_DAYS = 14
+FORECAST_WEEKS = 6
+
+
+def forecast_daily(daily: DataFrame, keys: list[str], value: str, first_day: Column) -> DataFrame:
+    """Each of the FORECAST_DAYS days from ``first_day`` per key, with the ``value`` to expect as ``forecast``.
+
+    It is halfway between the mean of that weekday and the mean of all days, over the last FORECAST_WEEKS weeks before ``first_day``,
+    so that neither one odd day nor a weekday's few values weigh much. A day without a row counts as 0 from the key's first one on.
+    """
+    known = daily.where(F.col("day") < first_day)
+    recent = F.col("day") >= F.date_sub(first_day, 7 * FORECAST_WEEKS)
+    weekday = F.weekday("day")
+    sums = known.groupBy(*keys).agg(
+        F.min("day").alias("_first"),
+        F.coalesce(F.sum(F.when(recent, F.col(value))), F.lit(0.0)).alias("_all"),
+        *(F.coalesce(F.sum(F.when(recent & (weekday == d), F.col(value))), F.lit(0.0)).alias(f"_{d}") for d in range(7)),
+    )
+    days = F.least(F.datediff(first_day, "_first"), F.lit(7 * FORECAST_WEEKS))
+    ahead = sums.withColumn("_ahead", F.explode(F.sequence(F.lit(0), F.lit(FORECAST_DAYS - 1)))).withColumn("day", F.date_add(first_day, F.col("_ahead")))
+    same = F.get(F.array(*(f"_{d}" for d in range(7))), weekday)
+    # how many of the days before the forecast had the same weekday
+    weeks = F.floor((days + F.pmod("_ahead", F.lit(7))) / 7)
+    overall = F.col("_all") / days
+    return ahead.select(*keys, "day", ((F.when(weeks > 0, same / weeks).otherwise(overall) + overall) / 2).alias("forecast"))
+
+
+def credit_forecast(spark: SparkSession, data_dir: str, first_day: datetime.date | None = None) -> DataFrame:
+    """Each warehouse's credits expected on 14 days, beside those metered; by default the last 14 days that were metered."""
+    meter = metered_hours(spark, data_dir).where("warehouse_id is not null")
+    if first_day is None:
+        last = meter.agg(F.max(utc_day("start_time"))).first()[0]
+        first_day = last and last - datetime.timedelta(days=FORECAST_DAYS - 1)
+    daily = meter.groupBy("warehouse_id", utc_day("start_time").alias("day")).agg(F.sum("credits_used").alias("credits"))
+    ahead = forecast_daily(daily, ["warehouse_id"], "credits", F.lit(first_day).cast("date"))
+    credits = F.coalesce("credits", F.lit(0.0)).alias("credits")
+    return ahead.join(daily, ["warehouse_id", "day"], "left").select("warehouse_id", "day", credits, F.greatest("forecast", F.lit(0.0)).alias("forecast"))
+
+
+CREDIT_FORECAST_SQL = f"""
+WITH daily AS (SELECT warehouse_id, CAST(timezone('UTC', start_time) AS DATE) AS day, sum(credits_used) AS credits
+               FROM ({METER_HOURS_SQL}) WHERE warehouse_id IS NOT NULL GROUP BY 1, 2),
+p AS (SELECT max(day) - 13 AS d0 FROM daily),
+firsts AS (SELECT warehouse_id, min(day) AS first_day FROM daily, p WHERE day < d0 GROUP BY 1),
+past AS (SELECT f.warehouse_id, d0 - k::INT AS day, coalesce(d.credits, 0) AS c
+         FROM firsts f CROSS JOIN p CROSS JOIN range(1, 43) r(k)
+         LEFT JOIN daily d ON d.warehouse_id = f.warehouse_id AND d.day = d0 - k::INT WHERE d0 - k::INT >= first_day),
+ahead AS (SELECT warehouse_id, d0 + h::INT AS day FROM firsts CROSS JOIN p CROSS JOIN range(14) r(h))
+SELECT a.warehouse_id, a.day, coalesce(any_value(d.credits), 0) AS credits,
+       (coalesce(avg(past.c) FILTER (WHERE dayofweek(past.day) = dayofweek(a.day)), avg(past.c)) + avg(past.c)) / 2 AS forecast
+FROM ahead a JOIN past USING (warehouse_id) LEFT JOIN daily d ON d.warehouse_id = a.warehouse_id AND d.day = a.day
+GROUP BY 1, 2
+"""

@@ -66,6 +66,12 @@ def commit(spark: SparkSession, target: str, manifest: dict, added: list[str], m
     _publish(spark, target, {"version": manifest["version"] + 1, "folders": folders, "labels": labels})
 
 
+def add_folder(rows: DataFrame, target: str, kind: str, merge: Callable[[DataFrame], DataFrame]) -> None:
+    """Write rows to a new folder and make it part of the table."""
+    manifest = read_manifest(rows.sparkSession, target)
+    commit(rows.sparkSession, target, manifest, [write_folder(rows, target, kind)], {kind: merge})
+
+
 def _publish(spark: SparkSession, target: str, manifest: dict) -> None:
     """Write the manifest beside its final name, then rename it, which fails if that version exists."""
     name = f"{target}/manifests/{manifest['version']}.json"

@@ -1,9 +1,9 @@
 """Distinct queries started per warehouse and hour, counted from a stream of export files.
 
-Every micro-batch writes its distinct (warehouse, hour, query) keys to a folder of its own, named by the micro-batch's
-number, and the counts are taken over all folders. So the stream keeps no state, no record is dropped for lateness, and
-repeated or superseded records of a query count once per hour. A micro-batch that is replayed after a stop replaces
-its own folder with the same keys.
+Every micro-batch adds a folder with its distinct (warehouse, hour, query) keys to a table (see ``gridlens.sinks.folders``),
+where folders of like size are merged, and the counts are taken over all of them. So the stream keeps no state, no record is
+dropped for lateness, and repeated or superseded records of a query count once per hour. The same goes for the keys of a
+micro-batch that is replayed after a stop, and for those of another stream into the same table.
 """
 
 from __future__ import annotations
@@ -14,8 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gridlens.functions.time import utc_hour
 from gridlens.schemas import QUERY_RUNS
-
-KEY = ("warehouse_name", "window_start", "query_id")
+from gridlens.sinks.folders import add_folder, folders_of, read_folders, read_manifest
 
 
 def start_hourly_stream(
@@ -32,7 +31,7 @@ def start_hourly_stream(
     keys = records.where(F.col("start_time").isNotNull()).select("warehouse_name", utc_hour("start_time").alias("window_start"), "query_id")
 
     def save(batch: DataFrame, batch_id: int) -> None:
-        batch.distinct().write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
+        add_folder(batch.distinct(), target, "keys", DataFrame.distinct)
 
     writer = keys.writeStream.foreachBatch(save).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
@@ -41,7 +40,7 @@ def start_hourly_stream(
 
 def read_hourly_counts(spark: SparkSession, target: str) -> DataFrame:
     """The current count per warehouse and hour."""
-    keys = spark.read.parquet(target).select(*KEY).distinct()
+    keys = read_folders(spark, target, folders_of(read_manifest(spark, target), "keys")).distinct()
     return keys.groupBy("warehouse_name", "window_start").agg(F.count("query_id").alias("queries"))
 
 

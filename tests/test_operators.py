@@ -304,3 +304,17 @@ def test_wall_clock_day_filter_ignores_the_session_time_zone(spark, sales):
         assert ids(between) == [3, 5]
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_indexed_search_equals_reading_every_text(spark, scratch_dir, monkeypatch):
+    from gridlens.operators import text_index
+
+    monkeypatch.setattr(text_index, "BLOCK_BITS", 2)  # several blocks
+    texts = [None, "", "a", "AB", "abc", "xabcabcx", "ab\ncd", "ab cd", "GRÖSSE größe", "😀😀b", "50%", "5_%", "bcabc"] * 3
+    rows = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "id long, text string, place string").repartition(2)
+    text_index.save_text_index(rows, "text", f"{scratch_dir}/index")
+    phrases = ["a", "AB", "abc", "abcabc", "b\nc", "b c", "Größe", "😀", "😀b", "%", "_%", "zzz", "bcab"]
+    found = text_index.search_texts(spark, f"{scratch_dir}/index", "text", phrases)
+    assert found.columns == ["id", "text", "place", "phrase"]
+    expected = sorted((p, i) for p in phrases for i, t in enumerate(texts) if t and p.lower() in t.lower())
+    assert sorted((r.phrase, r.id) for r in found.collect()) == expected

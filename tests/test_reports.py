@@ -13,6 +13,7 @@ CASES = [
     (workload, "failed_query_drill"),
     (workload, "query_tag_breakdown"),
     (workload, "query_text_repeats"),
+    (workload, "query_text_search"),
     (workload, "user_sessions"),
     (workload, "queue_pressure_hours"),
     (workload, "spill_report"),
@@ -23,6 +24,7 @@ CASES = [
     (credits, "warehouse_hourly_load"),
     (credits, "warehouse_idle_credits"),
     (credits, "credit_attribution"),
+    (credits, "credit_forecast"),
     (credits, "credit_per_query_shape"),
     (users, "user_role_activity"),
     (users, "unknown_user_queries"),

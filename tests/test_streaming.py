@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gridlens.plans import history
 from gridlens.plans.tables import FINAL_RECORDS_SQL
 from gridlens.sinks.history_table import read_history_table
-from gridlens.streaming import history_stream, hourly_stream
+from gridlens.streaming import edit_matches, history_stream, hourly_stream
 
 LATEST_SQL = f"""
 SELECT query_id, execution_status, warehouse_name, start_time, end_time, total_elapsed_ms, exported_at
@@ -90,3 +90,29 @@ def test_hourly_stream_survives_a_stop_without_double_counting(spark, odd_dir, s
     stop_after_first_batch(first)
     out = hourly_stream.count_hourly_stream(spark, src, target, ckpt, files_per_batch=2)
     assert_same(out, HOURLY_SQL, odd_dir)
+
+
+MATCHES_SQL = f"""
+SELECT DISTINCT edit_id, e.query_id, column_name, edited_by, user_name, execution_status, exported_at, edited_at < exported_at AS stale
+FROM grid_edits e LEFT JOIN ({FINAL_RECORDS_SQL}) r ON e.query_id = r.query_id
+"""
+
+
+def test_edits_wait_for_their_records_across_a_stop(spark, odd_dir, scratch_dir):
+    records = split_into_files(spark, odd_dir, os.path.join(scratch_dir, "records"), 3, 31)
+    edits = os.path.join(scratch_dir, "edits")
+    spark.read.parquet(os.path.join(odd_dir, "grid_edits.parquet")).repartition(2).write.parquet(edits)
+    target, ckpt = os.path.join(scratch_dir, "t"), os.path.join(scratch_dir, "c")
+    first = edit_matches.start_matching(spark, edits, records, target, ckpt, files_per_batch=1, available_now=False, interval="10 minutes")
+    stop_after_first_batch(first)
+    assert edit_matches.read_matches(spark, target).count() > 0
+    assert_same(edit_matches.match_edits(spark, edits, records, target, ckpt, files_per_batch=2), MATCHES_SQL, odd_dir)
+
+
+def test_two_hourly_streams_may_share_a_table(spark, odd_dir, scratch_dir):
+    src = split_into_files(spark, odd_dir, os.path.join(scratch_dir, "in"), 2, 5)
+    halves = [os.path.join(scratch_dir, half) for half in ("a", "b")]
+    for half, rest in zip(halves, (0, 1), strict=True):
+        spark.read.parquet(src).where(F.crc32("query_id") % 2 == rest).write.parquet(half)
+        counts = hourly_stream.count_hourly_stream(spark, half, os.path.join(scratch_dir, "t"), f"{half}-checkpoint")
+    assert_same(counts, HOURLY_SQL.replace("GROUP BY", "AND query_id IS NOT NULL GROUP BY"), odd_dir)
