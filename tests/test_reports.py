@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 from oracle import assert_same
+from pyspark.sql import functions as F
 
 from gridlens.plans import credits, edits, exports, grid, profiles, tuning, users, workload
 
@@ -123,3 +124,18 @@ def test_rolling_users_and_times_are_near_the_exact_ones(spark, odd_dir):
         for q, value in zip((0.5, 0.95), quantiles, strict=True):
             at, off = math.ceil(q * n), math.ceil(n / 100)
             assert times[max(at - off, 1) - 1] <= value <= times[min(at + off, n) - 1]
+
+
+def test_forecast_beats_last_week_and_ignores_later_rows(spark, sf001):
+    import datetime as dt
+
+    first = dt.date(2026, 12, 10)
+    meter = spark.read.parquet(f"{sf001}/warehouse_meter.parquet").distinct()
+    daily = meter.where("warehouse_id is not null").groupBy("warehouse_id", F.to_date("start_time").alias("day")).agg(F.sum("credits_used").alias("c"))
+    metered = {(r.warehouse_id, r.day): r.c for r in daily.collect()}
+    rows = credits.credit_forecast(spark, sf001, first).collect()
+    assert {r.day for r in rows} == {first + dt.timedelta(days=i) for i in range(14)}
+    last_week = [(metered.get((r.warehouse_id, r.day - dt.timedelta(days=7 if (r.day - first).days < 7 else 14)), 0) - r.credits) ** 2 for r in rows]
+    assert sum((r.forecast - r.credits) ** 2 for r in rows) <= 0.9 * sum(last_week)
+    before = credits.forecast_daily(daily.where(F.col("day") < F.lit(first)), ["warehouse_id"], "c", F.lit(first)).collect()
+    assert {(r.warehouse_id, r.day): round(r.forecast, 6) for r in before} == {(r.warehouse_id, r.day): round(r.forecast, 6) for r in rows}
