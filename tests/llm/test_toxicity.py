@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from gridlens.llm import toxicity
 from gridlens.llm.toxicity import document_toxicity, train_toxicity_model, with_toxicity
 
 #: Made-up words; the last three stand for insults.
@@ -34,6 +35,18 @@ def test_rude_texts_score_high_and_others_low(spark):
     assert scores[1] == scores[2] == scores[3] < 0.7 and scores[4] > 0.7 > scores[5] and 0 <= scores[6] <= 1
 
 
+def test_scores_are_those_of_the_whole_models_however_little_tasks_hold(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "SEQUENCES_AT_ONCE", 20)  # several parts
+    schema = "doc_id long, text string, toxic int"
+    labelled = spark.createDataFrame(made_up(200, 3), schema)
+    texts = [*(t for _, t, _ in made_up(40, 4)), None, "", "ZORGLI stones, krampfen! windy", "日本語 trees", "zorgli", "zorgli"]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, score string")
+    whole, part = (with_toxicity(docs, train_toxicity_model(labelled, sequences=n)) for n in (10_000, 30))
+    assert part.columns == whole.columns
+    assert {r.doc_id: r.score for r in part.collect()} == pytest.approx({r.doc_id: r.score for r in whole.collect()}, abs=1e-6)
+    assert part.count() == len(texts)
+
+
 @pytest.mark.parametrize("labels,score", [([], 0.0), ([1, 1], 1.0), ([0, 0, None], 0.0)])
 def test_labels_of_one_kind_only(spark, labels, score):
     rows = spark.createDataFrame([(i, "some text", y) for i, y in enumerate(labels)], "doc_id long, text string, toxic int")
