@@ -8,15 +8,21 @@ Pieces at the end of a text are shorter, so a phrase below PIECE letters is foun
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.session import fresh_work_path
 from gridlens.sinks.files import snapshot
 
+#: Letters of a piece; three fit into one number.
 PIECE = 3
+#: Bytes of text whose pieces are listed at a time.
+SLICE_BYTES = 1_000_000
 BLOCK_BITS = 14
 #: Folders of rows; a search opens only those with a possible match.
 FOLDERS = 1000
@@ -26,15 +32,56 @@ def _folder(row: str) -> Column:
     return F.pmod(F.shiftright(row, BLOCK_BITS), F.lit(FOLDERS)).cast("int")
 
 
+def listed_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every piece of some texts once, with the places of the texts that have it; rows of a block are taken together, up to SLICE_BYTES."""
+    for batch in batches:
+        blocks = batch["block"].to_numpy()
+        part = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64) // SLICE_BYTES
+        cuts = (np.flatnonzero((np.diff(part) > 0) | (np.diff(blocks) != 0)) + 1).tolist()
+        for start, end in zip([0, *cuts], [*cuts, len(blocks)], strict=True) if len(blocks) else ():
+            for names, lists in _pieces_of(batch["text"][start:end].to_pylist(), batch["place"][start:end]):
+                yield pa.RecordBatch.from_pydict({"piece": pa.array(names, pa.string()), "block": np.full(len(names), blocks[start]), "places": lists})
+
+
+def _pieces_of(texts: list[str], places: pa.Array) -> Iterator[tuple[list[str], pa.ListArray]]:
+    """Different pieces of texts, and for each the places of the texts that have it."""
+    letters = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
+    if not len(letters):
+        return
+    used = np.zeros(0x110000, bool)
+    used[letters] = True
+    base, n = int(used.sum()) + 1, len(texts)
+    if base**PIECE * n >= 2**63:  # too many different letters to number pieces and texts together
+        yield from _pieces_of(texts[: n // 2], places[: n // 2])
+        yield from _pieces_of(texts[n // 2 :], places[n // 2 :])
+        return
+    # letters as numbers from 1, so that 0 stands for the end of a text
+    number = np.cumsum(used)[letters]
+    ends = np.cumsum(np.fromiter(map(len, texts), np.int64, n))
+    found = number
+    for k in range(1, PIECE):
+        following = np.append(number[k:], np.zeros(k, np.int64))[: len(number)]
+        for before in range(1, k + 1):
+            following[(ends - before)[ends >= before]] = 0
+        found = found * base + following
+    found = np.sort(found * n + np.repeat(np.arange(n), np.diff(ends, prepend=0)))
+    found = found[np.append(True, found[1:] != found[:-1])]
+    piece = found // n
+    first = np.flatnonzero(np.append(True, piece[1:] != piece[:-1]))
+    alphabet = ["", *map(chr, np.flatnonzero(used).tolist())]
+    names = ["".join(alphabet[p // base**k % base] for k in range(PIECE - 1, -1, -1)) for p in piece[first].tolist()]
+    yield names, pa.ListArray.from_arrays(pa.array(np.append(first, len(found)), pa.int32()), places.take(pa.array(found % n)))
+
+
 def save_text_index(rows: DataFrame, text: str, path: str) -> None:
     """Save ``rows`` under ``path``, which must not exist, for searches in their column ``text``. Rows without a text are left out."""
     numbered = rows.where(F.length(text) > 0).withColumn("__row", F.monotonically_increasing_id())
     numbered.withColumn("__folder", _folder("__row")).write.partitionBy("__folder").parquet(f"{path}/rows")
 
-    pieces = F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(f"(?s)(?=(.{{1,{PIECE}}}))"), F.lit(1)))
-    found = rows.sparkSession.read.parquet(f"{path}/rows").select("__row", F.explode(pieces).alias("piece"))
     block, place = F.shiftright("__row", BLOCK_BITS), F.col("__row").bitwiseAND(2**BLOCK_BITS - 1).cast("int")
-    lists = found.groupBy("piece", block.alias("block")).agg(F.collect_list(place).alias("places"))
+    texts = rows.sparkSession.read.parquet(f"{path}/rows").select(block.alias("block"), place.alias("place"), F.lower(text).alias("text"))
+    found = texts.mapInArrow(listed_pieces, "piece string, block bigint, places array<int>")
+    lists = found.groupBy("piece", "block").agg(F.flatten(F.collect_list("places")).alias("places"))
     # in order, so that a search can skip most files and parts of files
     lists.repartitionByRange("piece", "block").sortWithinPartitions("piece", "block").write.parquet(f"{path}/pieces")
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pyarrow as pa
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -306,6 +307,17 @@ def test_wall_clock_day_filter_ignores_the_session_time_zone(spark, sales):
         spark.conf.set("spark.sql.session.timeZone", zone)
 
 
+def test_texts_of_a_block_share_their_lists_of_pieces():
+    from gridlens.operators.text_index import listed_pieces
+
+    every = "".join(map(chr, [*range(1, 0xD800), *range(0xE000, 0x110000)]))  # more letters than several texts can be numbered with
+    for texts in (["abab", "b", "", "xab"], ["", "ab"], ["\0a", "a\0"], [every, "ab", *[""] * 20]):
+        batch = pa.RecordBatch.from_pydict({"block": [7] * len(texts), "place": pa.array(range(5, 5 + len(texts)), pa.int32()), "text": texts})
+        rows = [r for found in listed_pieces(iter([batch])) for r in found.to_pylist()]
+        assert {(r["piece"], p) for r in rows for p in r["places"]} == {(t[i : i + 3], 5 + n) for n, t in enumerate(texts) for i in range(len(t))}
+        assert len(texts) > 4 or len({r["piece"] for r in rows}) == len(rows)
+
+
 def test_indexed_search_equals_reading_every_text(spark, scratch_dir, monkeypatch):
     from gridlens.operators import text_index
 
