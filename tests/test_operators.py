@@ -318,6 +318,17 @@ def test_texts_of_a_block_share_their_lists_of_pieces():
         assert len(texts) > 4 or len({r["piece"] for r in rows}) == len(rows)
 
 
+def test_versions_that_differ_by_a_microsecond(spark, scratch_dir):
+    from gridlens.operators.compare import compare_versions, save_version
+
+    old = spark.sql("SELECT id, timestamp_micros(id) AS at, if(id = 3, NULL, 'x') AS name FROM range(50)")
+    new = spark.sql("SELECT id, timestamp_micros(if(id = 7, 8, id)) AS at, if(id IN (3, 4), 'y', 'x') AS name FROM range(1, 51)")
+    for name, rows in (("old", old), ("new", new)):
+        save_version(rows, "id", f"{scratch_dir}/{name}")
+    found = compare_versions(spark, f"{scratch_dir}/old", f"{scratch_dir}/new", "id").collect()
+    assert sorted(map(tuple, found)) == [(0, "removed", []), (3, "changed", ["name"]), (4, "changed", ["name"]), (7, "changed", ["at"]), (50, "added", [])]
+
+
 def test_indexed_search_equals_reading_every_text(spark, scratch_dir, monkeypatch):
     from gridlens.operators import text_index
 
