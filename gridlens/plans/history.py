@@ -15,7 +15,7 @@ from gridlens.functions.time import MICROS_PER_HOUR, utc_day, whole_seconds_betw
 from gridlens.plans.tables import FINAL_RECORDS_SQL, latest_records, table_path
 from gridlens.schemas import QUERY_RUNS
 from gridlens.session import fresh_work_path
-from gridlens.sinks.history_table import merge_batch, merged_batches, read_history_table
+from gridlens.sinks.history_table import merge_batches, merged_batches, read_history_table
 from gridlens.sinks.usage_table import merge_usage, read_usage
 
 STATUSES = ("SUCCESS", "FAIL", "INCIDENT", "RUNNING", "QUEUED")
@@ -105,18 +105,17 @@ def export_batches(records: DataFrame, days: int = 1) -> list[tuple[str, Column]
     ]
 
 
-def merge_daily_batches(spark: SparkSession, records: DataFrame, target: str) -> DataFrame:
+def merge_daily_batches(spark: SparkSession, records: DataFrame, target: str, *columns: str) -> DataFrame:
     """Merge ``records`` into ``target`` one UTC export day at a time, oldest first.
 
     Batches already merged are skipped, so a stopped run resumes at the first unmerged day; re-merging one changes
     nothing anyway. A day that is delivered again with other records is merged again. Records
-    staged by ``stage_by_export_day`` are read one day folder per batch.
+    staged by ``stage_by_export_day`` are read one day folder per batch. Returns the merged table, or ``columns`` of it.
     """
     done = merged_batches(spark, target)
-    for label, condition in export_batches(records):
-        if label not in done:
-            merge_batch(spark, records.where(condition).select(*QUERY_RUNS.names), target, label)
-    return read_history_table(spark, target)
+    pending = [(label, records.where(condition).select(*QUERY_RUNS.names)) for label, condition in export_batches(records) if label not in done]
+    merge_batches(spark, pending, target)
+    return read_history_table(spark, target, *columns)
 
 
 def query_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,15 +123,9 @@ def query_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     base = fresh_work_path(spark, "merge")
     records = read_history_files(spark, table_path(data_dir, "query_runs"))
     staged = stage_by_export_day(spark, records, f"{base}/batches")
-    target = merge_daily_batches(spark, staged, f"{base}/target")
-    return target.select(
-        "query_id",
-        "execution_status",
-        "end_time",
-        "total_elapsed_ms",
-        "exported_at",
-        F.size("export_days").cast("int").alias("batches"),
-    )
+    columns = ("query_id", "execution_status", "end_time", "total_elapsed_ms", "exported_at")
+    target = merge_daily_batches(spark, staged, f"{base}/target", *columns, "export_days")
+    return target.select(*columns, F.size("export_days").cast("int").alias("batches"))
 
 
 QUERY_HISTORY_MERGE_SQL = f"""

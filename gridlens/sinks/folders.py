@@ -32,8 +32,12 @@ def read_manifest(spark: SparkSession, target: str) -> dict:
     versions = [int(n.removesuffix(".json")) for n in names if n.endswith(".json")]
     if not versions:
         return {"version": 0, "folders": [], "labels": []}
-    text = spark.read.text(f"{target}/manifests/{max(versions)}.json", wholetext=True).first()[0]
-    return json.loads(text)
+    path, fs = _fs(spark, f"{target}/manifests/{max(versions)}.json")
+    file = fs.open(path)
+    try:
+        return json.loads(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(file, "UTF-8"))
+    finally:
+        file.close()
 
 
 def write_folder(rows: DataFrame, target: str, kind: str, level: int = 0) -> str:

@@ -7,6 +7,10 @@ export days seen (``export_days``). So the order of the batches doesn't matter,
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +19,8 @@ from gridlens.sinks import folders
 
 DAYS_COLUMN = "export_days"
 RECORDS = "records"
+#: Batches whose folders are written at the same time.
+WRITERS = 8
 
 
 def merged_batches(spark: SparkSession, target: str) -> set[str]:
@@ -34,13 +40,34 @@ def _latest(records: DataFrame) -> DataFrame:
 
 def merge_batch(spark: SparkSession, batch: DataFrame, target: str, label: str | None = None) -> None:
     """Upsert the records of ``batch`` (query_runs columns) into ``target``."""
-    manifest = folders.read_manifest(spark, target)
-    added = folders.write_folder(_latest(batch.withColumn(DAYS_COLUMN, F.array(utc_day("exported_at")))), target, RECORDS)
-    folders.commit(spark, target, manifest, [added], {RECORDS: _latest}, label)
+    merge_batches(spark, [(label, batch)], target)
+
+
+def merge_batches(spark: SparkSession, batches: Sequence[tuple[str | None, DataFrame]], target: str) -> None:
+    """Upsert labelled batches into ``target``, each as a whole and in order.
+
+    The folders of the next few batches are written meanwhile, as a small batch alone doesn't keep a cluster busy.
+    """
+
+    def written(batch: DataFrame) -> str:
+        return folders.write_folder(_latest(batch.withColumn(DAYS_COLUMN, F.array(utc_day("exported_at")))), target, RECORDS)
+
+    pool = ThreadPoolExecutor(WRITERS)
+    try:
+        # each with the caller's job group and other local properties
+        added = [(label, pool.submit(inheritable_thread_target(spark)(written), batch)) for label, batch in batches]
+        for label, folder in added:
+            name = folder.result()
+            folders.commit(spark, target, folders.read_manifest(spark, target), [name], {RECORDS: _latest}, label)
+    finally:
+        pool.shutdown(cancel_futures=True)
 
 
-def read_history_table(spark: SparkSession, target: str) -> DataFrame:
-    """The newest version of the table: query_runs columns and ``export_days``, one row per query."""
+def read_history_table(spark: SparkSession, target: str, *columns: str) -> DataFrame:
+    """The newest version of the table: query_runs columns and ``export_days``, one row per query; or only ``columns`` of it."""
     parts = folders.folders_of(folders.read_manifest(spark, target), RECORDS)
     rows = folders.read_folders(spark, target, parts)
-    return rows if len(parts) == 1 else _latest(rows)
+    if columns:  # others needn't be read to find the latest records
+        rows = rows.select(*dict.fromkeys(["query_id", "exported_at", DAYS_COLUMN, *columns]))
+    latest = rows if len(parts) == 1 else _latest(rows)
+    return latest.select(*columns) if columns else latest

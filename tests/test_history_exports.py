@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gridlens.plans import exports, history
 from gridlens.plans.tables import read_table
-from gridlens.sinks import files
+from gridlens.sinks import files, history_table
 
 CASES = [
     (history, "query_history_ingest"),
@@ -200,3 +200,14 @@ def test_usage_is_right_for_any_order_repeats_and_a_stop(spark, odd_dir, scratch
     for condition in [*batches, batches[0]]:
         usage_table.merge_usage(spark, records.where(condition), target)
     assert_same(usage_table.read_usage(spark, target), history.USAGE_SUMMARY_REFRESH_SQL, odd_dir)
+
+
+def test_merged_columns_are_read_without_the_others(spark, odd_dir, scratch_dir):
+    records = history.read_history_files(spark, f"{odd_dir}/query_runs.parquet")
+    target = os.path.join(scratch_dir, "narrow")
+    found = history.merge_daily_batches(spark, records, target, "query_id", "execution_status")
+    assert found.columns == ["query_id", "execution_status"]
+    assert "query_text" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(
+        map(tuple, history_table.read_history_table(spark, target).select("query_id", "execution_status").collect()), key=str
+    )
