@@ -64,6 +64,18 @@ def test_near_duplicates_equal_comparing_all_pairs(spark, monkeypatch, block_row
     assert found == {i: (len(s), expected[i]) for i, s in enumerate(sets)}
 
 
+def test_only_ids_of_fitting_sizes_meet(spark, monkeypatch):
+    monkeypatch.setattr(stars, "BLOCK_ROWS", 4)
+    members = [(1, 1), (1, 2), (1, 3), (2, 4), (2, 5), (3, 1), (3, 6), *((4, i) for i in range(10, 16))]
+    sizes = {1: 100, 2: 110, 3: 122, 4: 50, 5: 90, 6: 95} | {i: 10 * i for i in range(10, 16)}
+    args = spark.createDataFrame(members, "key long, id long"), spark.createDataFrame(list(sizes.items()), "id long, size long"), 10**6
+    blocks = {}
+    for block, i in stars.blocks_of_shared_keys(*args, lambda size: size * 1.1).collect():
+        blocks.setdefault(block, set()).add(i)
+    assert set().union(*blocks.values()) == {1, 2, 6, *range(10, 16)}
+    assert all(any({a, b} <= ids for ids in blocks.values()) for a, b in [(1, 2), (1, 6), *((a, b) for a in range(10, 16) for b in range(10, a))])
+
+
 def test_edit_distance_within_a_band():
     pick = random.Random(5)
     for length, times, most in ((20, 5, (0, 1, 2, 3)), (150, 30, (5, 20, 33)), (400, 90, (40, 62, 63))):
