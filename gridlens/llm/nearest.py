Look the windows of a neighbour search up many widths at a time

Symptom: embedding_neighbours spent nearly all its time in Python, about 10 ms or more for each query vector in each block of vectors.
Evidence: In a profile, each of about 11 widening steps searched all 64 lines anew, measured the spread of the whole block again and sorted through the distances of all its vectors.
Fix: The spread is measured once per block, 16 widths are looked up in one search per line, and only the best distances so far are kept. Neighbours and distances are the same.
Effect: at 0.6 GB of input CPU 219 -> 181 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 10374 -> 5930 s, shuffle 2.63 -> 2.63 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 283 -> 167 s, peak JVM execution memory of a task 181 -> 181 MB; with hot keys, at 0.6 GB of input CPU 179 -> 200 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -11,6 +11,8 @@ vectors of different lengths are not compared.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -22,6 +24,8 @@ LINES = 64
 #: A vector at distance s falls into a window of half-width s * REACH on 5 lines of 8; half of the lines are enough.
 REACH = 0.887
 GROWTH = 1.25
+#: Widths looked up at a time. The first is an eighth of the places' spread or more, so the last is over three times it.
+WIDTHS = 16
 BLOCK_VECTORS, BLOCK_QUERIES = 8192, 1024
 
 
@@ -32,31 +36,44 @@ class SortedLines:
         self.ids, self.vectors = ids, vectors
         self.lines = np.random.default_rng(3).normal(size=(vectors.shape[1], lines))
         places = (vectors @ self.lines).T
-        self.order = np.argsort(places, axis=1)
-        self.places = np.take_along_axis(places, self.order, axis=1)
+        order = np.argsort(places, axis=1)
+        self.places, self.order = np.take_along_axis(places, order, axis=1), list(order)
+        self.spread = self.places.std()
+
+    def windows(self, center: np.ndarray) -> Iterator[tuple[float, list[int], list[int]]]:
+        """Ever wider windows around `center`, the first one empty: the half-width, and the start and end on every line."""
+        low = np.array([p.searchsorted(c) for p, c in zip(self.places, center, strict=True)])
+        yield 0.0, low.tolist(), low.tolist()
+        width = np.abs(np.take_along_axis(self.places, np.clip(low, 0, len(self.ids) - 1)[:, None], axis=1)[:, 0] - center).mean() + self.spread / 8
+        width = width or np.finfo(float).tiny
+        while True:
+            widths = np.cumprod([width] + [GROWTH] * (WIDTHS - 1))
+            edges = np.concatenate([-widths[::-1], widths])
+            found = np.array([p.searchsorted(c + edges) for p, c in zip(self.places, center, strict=True)]).T.tolist()
+            yield from zip(widths.tolist(), found[WIDTHS - 1 :: -1], found[WIDTHS:], strict=True)
+            width = widths[-1] * GROWTH
 
     def search(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and distances of the `k` nearest vectors found, other than the query's own."""
-        center, n = query @ self.lines, len(self.ids)
-        low = np.array([np.searchsorted(p, c) for p, c in zip(self.places, center, strict=True)])
-        high, hits = low.copy(), np.zeros(n, np.int64)
-        distance = np.full(n, np.inf)
-        pending = self.ids != query_id
-        width = np.abs(np.take_along_axis(self.places, np.clip(low, 0, n - 1)[:, None], axis=1)[:, 0] - center).mean() + self.places.std() / 8
-        while True:
-            reach = [np.searchsorted(p, (c - width, c + width)) for p, c in zip(self.places, center, strict=True)]
-            new = [part for o, a, b, (c, d) in zip(self.order, low, high, reach, strict=True) for part in (o[min(c, a) : a], o[b : max(b, d)])]
-            hits += np.bincount(np.concatenate(new), minlength=n)
-            low, high = np.minimum(low, [r[0] for r in reach]), np.maximum(high, [r[1] for r in reach])
-            met = np.flatnonzero(pending & (2 * hits >= len(self.places)))
-            distance[met] = np.sqrt(((self.vectors[met] - query) ** 2).sum(axis=1))
+        hits, pending = np.zeros(len(self.ids), np.int64), self.ids != query_id
+        best, distance = np.zeros(k, np.int64), np.full(k, np.inf)
+        windows = self.windows(query @ self.lines)
+        _, low, high = next(windows)
+        for width, start, end in windows:
+            new = [o[a:b] for o, a, b in zip(self.order, start, low, strict=True)] + [o[a:b] for o, a, b in zip(self.order, high, end, strict=True)]
+            hits += np.bincount(np.concatenate(new), minlength=len(hits))
+            low, high = start, end
+            met = np.flatnonzero(pending & (2 * hits >= len(self.order)))
             pending[met] = False
-            if not pending.any() or (n > k and np.partition(distance, k - 1)[k - 1] * REACH <= width):
+            apart = np.sqrt(((self.vectors.take(met, axis=0) - query) ** 2).sum(axis=1))
+            near = apart <= distance[-1]
+            rows, apart = np.append(best, met[near]), np.append(distance, apart[near])
+            first = np.lexsort((self.ids[rows], apart))[:k]
+            best, distance = rows[first], apart[first]
+            if not pending.any() or distance[-1] * REACH <= width:
                 break
-            width = width * GROWTH if width else np.finfo(float).tiny
-        best = np.lexsort((self.ids, distance))[:k]
-        best = best[np.isfinite(distance[best])]
-        return self.ids[best], distance[best]
+        found = np.isfinite(distance)
+        return self.ids[best[found]], distance[found]
 
 
 def usable(vector: str) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+import itertools
 import json
 import random
 
@@ -10,7 +11,7 @@ import numpy as np
 import pytest
 
 from gridlens.llm.chat import format_turns, read_turns, turns_from_lines, turns_from_table
-from gridlens.llm.nearest import nearest_neighbours
+from gridlens.llm.nearest import GROWTH, REACH, WIDTHS, SortedLines, nearest_neighbours
 from gridlens.llm.warc import read_archives, write_archives
 
 
@@ -84,6 +85,41 @@ def test_neighbours_against_all_distances(spark):
     assert nearest_neighbours(table.limit(0), table).count() == 0
 
 
+def test_windows_hold_the_places_within_their_width():
+    vectors = np.random.default_rng(4).normal(size=(300, 8))
+    block = SortedLines(np.arange(300), vectors)
+    center = vectors[7] @ block.lines
+    widths = []
+    for width, start, end in itertools.islice(block.windows(center), 1, WIDTHS + 4):
+        widths.append(width)
+        inside = np.abs(block.places - center[:, None]) <= width
+        assert (np.array(end) - np.array(start)).tolist() == inside.sum(axis=1).tolist()
+    assert np.allclose(widths, widths[0] * GROWTH ** np.arange(WIDTHS + 3))
+
+
+def test_search_ends_at_the_first_width_that_reaches_the_nearest():
+    """Against all distances, with copies of a vector, ids that occur twice and blocks smaller than the answer."""
+    random_ = np.random.default_rng(5)
+    vectors = random_.normal(size=(4, 16))[np.arange(600) % 4] + random_.normal(size=(600, 16)) / 3
+    vectors[50:70] = vectors[50]
+    ids = np.arange(600) // 2
+    for n in (1, 5, 600):
+        block = SortedLines(ids[:n], vectors[:n])
+        for query in range(0, 100, 10):
+            center = vectors[query] @ block.lines
+            # the width from which on half of the lines have met a vector
+            off = np.sort(np.abs(vectors[:n] @ block.lines - center), axis=1)[:, len(center) // 2 - 1]
+            distance = np.where(ids[:n] == ids[query], np.inf, np.linalg.norm(vectors[:n] - vectors[query], axis=1))
+            for width, *_ in itertools.islice(block.windows(center), 1, None):
+                met = np.where(off <= width, distance, np.inf)
+                best = np.lexsort((ids[:n], met))[:10]
+                if np.isinf(distance[off > width]).all() or (n > 10 and met[best[-1]] * REACH <= width):
+                    break
+            best = best[np.isfinite(met[best])]
+            found, away = block.search(ids[query], vectors[query], 10)
+            assert found.tolist() == ids[best].tolist() and np.allclose(away, met[best])
+
+
 def test_lines_with_more_fields_than_their_layout(spark):
     # Made-up chat lines.
     lines = {
