Refresh the usage summary for many batches in one pass

Symptom: usage_summary_refresh read 6.7 million rows for a history of 504,000 records, and more with every week of history.
Evidence: Each weekly batch read all facts known so far again to find what its records replace, with a join of its own: 14 batches, 14 joins, 51 exchanges.
Fix: Up to 32 batches are compared with the known facts in one pass; a window finds what each record replaces. Every batch still gets folders of its own and is added as a whole, in order.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 673 -> 582 s, shuffle 6.08 -> 3.39 GB, spill 0.00 -> 0.00 GB, read 3.87 -> 1.77 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 168 -> 235 MB; at 6 GB of input CPU 2589 -> 1881 s, shuffle 36.57 -> 20.57 GB, spill 0.00 -> 0.00 GB, read 23.69 -> 10.75 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 470 -> 537 MB; with hot keys, at 1 GB of input CPU 719 -> 512 s, shuffle 5.97 -> 3.31 GB, spill 0.00 -> 0.00 GB, read 3.85 -> 1.75 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 168 -> 235 MB.

@@ -140,9 +140,8 @@ FROM final f JOIN days d ON f.query_id = d.query_id
 def refresh_usage(spark: SparkSession, records: DataFrame, target: str, days: int = 7) -> DataFrame:
     """Bring the usage summary in ``target`` up to date with ``records``, one batch of export days after the other."""
     done = merged_batches(spark, target)
-    for label, condition in export_batches(records, days):
-        if label not in done:
-            merge_usage(spark, records.where(condition), target, label)
+    if pending := [(label, condition) for label, condition in export_batches(records, days) if label not in done]:
+        merge_usage(spark, records, target, pending)
     return read_usage(spark, target)
 
 

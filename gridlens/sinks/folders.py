@@ -47,6 +47,16 @@ def write_folder(rows: DataFrame, target: str, kind: str, level: int = 0) -> str
     return folder
 
 
+def write_parts(rows: DataFrame, target: str, kind: str, by: str, count: int) -> tuple[DataFrame, list[str]]:
+    """Write rows once, to a new folder for each value of ``by``, a whole number under ``count``; the saved rows, and the folders."""
+    folder = f"{kind}/0-{uuid.uuid4().hex}"
+    path, fs = _fs(rows.sparkSession, f"{target}/{folder}")
+    rows.write.mode("errorifexists").partitionBy(by).parquet(f"{target}/{folder}")
+    filled = {s.getPath().getName() for s in fs.listStatus(path)}
+    parts = [f"{folder}/{p}" if p in filled else write_folder(rows.drop(by).limit(0), target, kind) for p in (f"{by}={n}" for n in range(count))]
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{target}/{folder}"), parts
+
+
 def read_folders(spark: SparkSession, target: str, folders: list[str]) -> DataFrame:
     return spark.read.parquet(*(f"{target}/{f}" for f in folders))
 

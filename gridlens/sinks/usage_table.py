@@ -11,7 +11,9 @@ to the same summary.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridlens.functions.time import utc_day
@@ -20,10 +22,12 @@ from gridlens.sinks import folders
 FACTS, CHANGES = "facts", "changes"
 SUMMED = ("queries", "failed", "in_flight", "sum_elapsed_ms", "sum_bytes_scanned")
 GROUP = ("day", "warehouse_id")
+#: Batches compared with the known facts at a time.
+BATCHES = 32
 
 
 def _facts(records: DataFrame) -> DataFrame:
-    """Per query its latest export and what that record adds to the summary."""
+    """Per batch and query its latest export and what that record adds to the summary."""
     status = F.col("execution_status")
     facts = F.struct(
         utc_day("start_time").alias("day"), "warehouse_id", "user_name", F.lit(1).cast("bigint").alias("queries"),
@@ -31,35 +35,54 @@ def _facts(records: DataFrame) -> DataFrame:
         F.coalesce(status.isin("RUNNING", "QUEUED"), F.lit(False)).cast("bigint").alias("in_flight"),
         F.col("total_elapsed_ms").alias("sum_elapsed_ms"), F.col("bytes_scanned").alias("sum_bytes_scanned"),
     )
-    return _latest(records.select("query_id", "exported_at", facts.alias("facts")))
+    return _latest(records.select("batch", "query_id", "exported_at", facts.alias("facts")), "batch", "query_id")
+
+
+def _latest(rows: DataFrame, *key: str) -> DataFrame:
+    return rows.groupBy(*(key or ["query_id"])).agg(F.max("exported_at").alias("exported_at"), F.max_by("facts", "exported_at").alias("facts"))
 
 
-def _latest(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("query_id").agg(F.max("exported_at").alias("exported_at"), F.max_by("facts", "exported_at").alias("facts"))
+def _newer(facts: DataFrame) -> DataFrame:
+    """The facts that are later than those of all earlier batches, and the latest of these, ``before``. Records without an id replace none."""
+    earlier = Window.partitionBy("query_id").orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
+    seen_at, before = F.max("exported_at").over(earlier), F.max_by("facts", "exported_at").over(earlier)
+    known = F.col("query_id").isNotNull()
+    compared = facts.withColumns({"seen_at": F.when(known, seen_at), "before": F.when(known, before)})
+    return compared.where("batch >= 0 and (seen_at is null or exported_at > seen_at)").drop("seen_at")
 
 
-def _summed(changes: DataFrame) -> DataFrame:
+def _summed(changes: DataFrame, *batch: str) -> DataFrame:
     """Changes of each user in a group, added up, without those that cancel out."""
-    return changes.groupBy(*GROUP, "user_name").agg(*(F.sum(c).alias(c) for c in SUMMED)).where(" or ".join(f"{c} <> 0" for c in SUMMED))
-
-
-def merge_usage(spark: SparkSession, batch: DataFrame, target: str, label: str | None = None) -> None:
-    """Bring the summary in ``target`` up to date with a batch of query records."""
-    manifest = folders.read_manifest(spark, target)
-    new = _facts(batch)
-    known = folders.folders_of(manifest, FACTS)
-    if known:
-        old = _latest(folders.read_folders(spark, target, known)).select("query_id", F.col("exported_at").alias("seen_at"), F.col("facts").alias("before"))
-        new = new.join(old, "query_id", "left").where("seen_at is null or exported_at > seen_at").drop("seen_at")
-    else:
-        new = new.withColumn("before", F.lit(None).cast(new.schema["facts"].dataType))
-    added = folders.write_folder(new, target, FACTS)
-    signed = folders.read_folders(spark, target, [added]).select(
-        F.explode(F.array(F.struct(F.lit(1).alias("sign"), "facts"), F.struct(F.lit(-1).alias("sign"), F.col("before").alias("facts")))).alias("change")
+    return changes.groupBy(*batch, *GROUP, "user_name").agg(*(F.sum(c).alias(c) for c in SUMMED)).where(" or ".join(f"{c} <> 0" for c in SUMMED))
+
+
+def _changes(newer: DataFrame) -> DataFrame:
+    """Per batch what newer facts add to the summary, and what is taken back for those before."""
+    signed = newer.select(
+        "batch", F.explode(F.array(F.struct(F.lit(1).alias("sign"), "facts"), F.struct(F.lit(-1).alias("sign"), F.col("before").alias("facts")))).alias("change")
     )
-    signed = signed.where("change.facts is not null").select("change.sign", "change.facts.*")
-    changes = folders.write_folder(_summed(signed.select(*GROUP, "user_name", *(F.col(c) * F.col("sign") for c in SUMMED)).toDF(*GROUP, "user_name", *SUMMED)), target, CHANGES)
-    folders.commit(spark, target, manifest, [added, changes], {FACTS: _latest, CHANGES: _summed}, label)
+    signed = signed.where("change.facts is not null").select("batch", "change.sign", "change.facts.*")
+    return _summed(signed.select("batch", *GROUP, "user_name", *((F.col(c) * F.col("sign")).alias(c) for c in SUMMED)), "batch")
+
+
+def merge_usage(spark: SparkSession, records: DataFrame, target: str, batches: Sequence[tuple[str | None, Column]] | None = None) -> None:
+    """Bring the summary in ``target`` up to date with query records, one batch after the other.
+
+    ``batches`` has each one's label and the condition that selects its records; without it, all records are one batch. What
+    many batches change is found in one pass over their records and the known facts, then each is added as a whole.
+    """
+    batches = batches or [(None, F.lit(True))]
+    for first in range(0, len(batches), BATCHES):
+        some = batches[first : first + BATCHES]
+        number = F.coalesce(*(F.when(condition, n) for n, (_, condition) in enumerate(some)))
+        facts = _facts(records.withColumn("batch", number).where("batch is not null"))
+        if known := folders.folders_of(folders.read_manifest(spark, target), FACTS):
+            old = _latest(folders.read_folders(spark, target, known))
+            facts = facts.unionByName(old.withColumn("batch", F.lit(-1)))
+        newer, added = folders.write_parts(_newer(facts), target, FACTS, "batch", len(some))
+        _, changes = folders.write_parts(_changes(newer), target, CHANGES, "batch", len(some))
+        for (label, _), *new in zip(some, added, changes, strict=True):
+            folders.commit(spark, target, folders.read_manifest(spark, target), new, {FACTS: _latest, CHANGES: _summed}, label)
 
 
 def read_usage(spark: SparkSession, target: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gridlens.plans import exports, history
 from gridlens.plans.tables import read_table
-from gridlens.sinks import files, history_table
+from gridlens.sinks import files, folders, history_table, usage_table
 
 CASES = [
     (history, "query_history_ingest"),
@@ -147,8 +147,6 @@ def test_staged_batches_keep_every_row_and_prune_by_day(spark, odd_dir, scratch_
 def test_merge_loses_nothing(spark, odd_dir, scratch_dir, monkeypatch):
     """Null start times, a stop before the manifest, batches in reverse order and one merged twice."""
     from gridlens.schemas import QUERY_RUNS
-    from gridlens.sinks import folders, history_table
-
     rows = history.read_history_files(spark, os.path.join(odd_dir, "query_runs.parquet"))
     one = rows.limit(1).drop("query_id", "start_time").withColumn("start_time", F.lit(None).cast("timestamp"))
     a, b = (one.withColumn("query_id", F.lit(q)).select(*QUERY_RUNS.names) for q in "ab")
@@ -185,8 +183,6 @@ def test_a_day_delivered_in_parts_is_complete(spark, odd_dir, scratch_dir):
 
 
 def test_usage_is_right_for_any_order_repeats_and_a_stop(spark, odd_dir, scratch_dir, monkeypatch):
-    from gridlens.sinks import folders, usage_table
-
     records = history.read_history_files(spark, os.path.join(odd_dir, "query_runs.parquet"))
     monkeypatch.setattr(folders, "FANOUT", 3)
     target = os.path.join(scratch_dir, "usage")
@@ -202,6 +198,33 @@ def test_usage_is_right_for_any_order_repeats_and_a_stop(spark, odd_dir, scratch
     assert_same(usage_table.read_usage(spark, target), history.USAGE_SUMMARY_REFRESH_SQL, odd_dir)
 
 
+def test_many_usage_batches_read_the_known_facts_once(spark, odd_dir, scratch_dir, monkeypatch):
+    """Also with records without an id, which replace none, and a batch that brings nothing new."""
+    records = history.read_history_files(spark, os.path.join(odd_dir, "query_runs.parquet"))
+    some = records.withColumn("query_id", F.when(F.crc32("query_id") % 5 > 0, F.col("query_id")))
+    batches = history.export_batches(some, 20)
+    alone, together = os.path.join(scratch_dir, "alone"), os.path.join(scratch_dir, "together")
+    for target in (alone, together):
+        usage_table.merge_usage(spark, some.where(batches[1][1]), target)
+    for label, condition in batches:
+        usage_table.merge_usage(spark, some, alone, [(label, condition)])
+    reads = []
+    read = folders.read_folders
+    monkeypatch.setattr(folders, "read_folders", lambda spark, target, found: reads.append(found) or read(spark, target, found))
+    monkeypatch.setattr(folders, "FANOUT", 99)
+    usage_table.merge_usage(spark, some, together, batches)
+    assert len(reads) == 1 and len(batches) > 2
+    assert history.merged_batches(spark, together) == {label for label, _ in batches}
+    found = [sorted(map(tuple, usage_table.read_usage(spark, t).collect()), key=str) for t in (alone, together)]
+    assert found[0] == found[1] and found[0]
+
+
+def test_an_empty_usage_table_has_no_groups(spark, odd_dir, scratch_dir):
+    records = history.read_history_files(spark, os.path.join(odd_dir, "query_runs.parquet")).limit(0)
+    usage_table.merge_usage(spark, records, scratch_dir)
+    assert usage_table.read_usage(spark, scratch_dir).count() == 0
+
+
 def test_merged_columns_are_read_without_the_others(spark, odd_dir, scratch_dir):
     records = history.read_history_files(spark, f"{odd_dir}/query_runs.parquet")
     target = os.path.join(scratch_dir, "narrow")
