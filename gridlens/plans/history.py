@@ -110,11 +110,11 @@ def merge_daily_batches(spark: SparkSession, records: DataFrame, target: str, *c
 
     Batches already merged are skipped, so a stopped run resumes at the first unmerged day; re-merging one changes
     nothing anyway. A day that is delivered again with other records is merged again. Records
-    staged by ``stage_by_export_day`` are read one day folder per batch. Returns the merged table, or ``columns`` of it.
+    staged by ``stage_by_export_day`` are read from the day folders of the new batches only. Returns the merged table, or ``columns`` of it.
     """
     done = merged_batches(spark, target)
-    pending = [(label, records.where(condition).select(*QUERY_RUNS.names)) for label, condition in export_batches(records) if label not in done]
-    merge_batches(spark, pending, target)
+    pending = [(label, condition) for label, condition in export_batches(records) if label not in done]
+    merge_batches(spark, records, target, pending)
     return read_history_table(spark, target, *columns)
 
 

@@ -12,11 +12,14 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 FANOUT = 8
+#: Batches whose folders are written in one pass.
+BATCHES = 32
 
 
 def _fs(spark: SparkSession, path: str):
@@ -47,6 +50,11 @@ def write_folder(rows: DataFrame, target: str, kind: str, level: int = 0) -> str
     return folder
 
 
+def numbered(records: DataFrame, conditions: Sequence[Column]) -> DataFrame:
+    """The records that meet one of the conditions, with its number as ``batch``."""
+    return records.withColumn("batch", F.coalesce(*(F.when(c, n) for n, c in enumerate(conditions)))).where("batch is not null")
+
+
 def write_parts(rows: DataFrame, target: str, kind: str, by: str, count: int) -> tuple[DataFrame, list[str]]:
     """Write rows once, to a new folder for each value of ``by``, a whole number under ``count``; the saved rows, and the folders."""
     folder = f"{kind}/0-{uuid.uuid4().hex}"

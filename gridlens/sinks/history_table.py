@@ -8,19 +8,16 @@ export days seen (``export_days``). So the order of the batches doesn't matter,
 from __future__ import annotations
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.functions.time import utc_day
+from gridlens.schemas import QUERY_RUNS
 from gridlens.sinks import folders
 
 DAYS_COLUMN = "export_days"
 RECORDS = "records"
-#: Batches whose folders are written at the same time.
-WRITERS = 8
 
 
 def merged_batches(spark: SparkSession, target: str) -> set[str]:
@@ -28,39 +25,36 @@ def merged_batches(spark: SparkSession, target: str) -> set[str]:
     return set(folders.read_manifest(spark, target)["labels"])
 
 
-def _latest(records: DataFrame) -> DataFrame:
-    """One row per query: its latest record and all its export days."""
-    columns = [c for c in records.columns if c not in ("query_id", DAYS_COLUMN)]
-    merged = records.groupBy("query_id").agg(
+def _latest(records: DataFrame, *batch: str) -> DataFrame:
+    """One row per query, or per batch and query: its latest record and all its export days."""
+    key = [*batch, "query_id"]
+    columns = [c for c in records.columns if c not in (*key, DAYS_COLUMN)]
+    merged = records.groupBy(*key).agg(
         F.max_by(F.struct(*columns), "exported_at").alias("_record"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list(DAYS_COLUMN)))).alias(DAYS_COLUMN),
     )
-    return merged.select("query_id", "_record.*", DAYS_COLUMN)
+    return merged.select(*key, "_record.*", DAYS_COLUMN)
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, target: str, label: str | None = None) -> None:
     """Upsert the records of ``batch`` (query_runs columns) into ``target``."""
-    merge_batches(spark, [(label, batch)], target)
+    merge_batches(spark, batch, target, [(label, F.lit(True))])
 
 
-def merge_batches(spark: SparkSession, batches: Sequence[tuple[str | None, DataFrame]], target: str) -> None:
-    """Upsert labelled batches into ``target``, each as a whole and in order.
+def merge_batches(spark: SparkSession, records: DataFrame, target: str, batches: Sequence[tuple[str | None, Column]]) -> None:
+    """Upsert batches of ``records``, each given by its label and a condition, as a whole and in order.
 
-    The folders of the next few batches are written meanwhile, as a small batch alone doesn't keep a cluster busy.
+    The folders of many batches are written in one pass over their records. Folders are merged after the last batch only, so that
+    a long history isn't rewritten several times on the way.
     """
-
-    def written(batch: DataFrame) -> str:
-        return folders.write_folder(_latest(batch.withColumn(DAYS_COLUMN, F.array(utc_day("exported_at")))), target, RECORDS)
-
-    pool = ThreadPoolExecutor(WRITERS)
-    try:
-        # each with the caller's job group and other local properties
-        added = [(label, pool.submit(inheritable_thread_target(spark)(written), batch)) for label, batch in batches]
-        for label, folder in added:
-            name = folder.result()
-            folders.commit(spark, target, folders.read_manifest(spark, target), [name], {RECORDS: _latest}, label)
-    finally:
-        pool.shutdown(cancel_futures=True)
+    records = records.withColumn(DAYS_COLUMN, F.array(utc_day("exported_at")))
+    for first in range(0, len(batches), folders.BATCHES):
+        some = batches[first : first + folders.BATCHES]
+        rows = folders.numbered(records, [condition for _, condition in some]).select("batch", *QUERY_RUNS.names, DAYS_COLUMN)
+        _, added = folders.write_parts(_latest(rows, "batch"), target, RECORDS, "batch", len(some))
+        for n, ((label, _), folder) in enumerate(zip(some, added, strict=True), first + 1):
+            merges = {RECORDS: _latest} if n == len(batches) else {}
+            folders.commit(spark, target, folders.read_manifest(spark, target), [folder], merges, label)
 
 
 def read_history_table(spark: SparkSession, target: str, *columns: str) -> DataFrame:

@@ -22,8 +22,6 @@ from gridlens.sinks import folders
 FACTS, CHANGES = "facts", "changes"
 SUMMED = ("queries", "failed", "in_flight", "sum_elapsed_ms", "sum_bytes_scanned")
 GROUP = ("day", "warehouse_id")
-#: Batches compared with the known facts at a time.
-BATCHES = 32
 
 
 def _facts(records: DataFrame) -> DataFrame:
@@ -72,10 +70,9 @@ def merge_usage(spark: SparkSession, records: DataFrame, target: str, batches: S
     many batches change is found in one pass over their records and the known facts, then each is added as a whole.
     """
     batches = batches or [(None, F.lit(True))]
-    for first in range(0, len(batches), BATCHES):
-        some = batches[first : first + BATCHES]
-        number = F.coalesce(*(F.when(condition, n) for n, (_, condition) in enumerate(some)))
-        facts = _facts(records.withColumn("batch", number).where("batch is not null"))
+    for first in range(0, len(batches), folders.BATCHES):
+        some = batches[first : first + folders.BATCHES]
+        facts = _facts(folders.numbered(records, [condition for _, condition in some]))
         if known := folders.folders_of(folders.read_manifest(spark, target), FACTS):
             old = _latest(folders.read_folders(spark, target, known))
             facts = facts.unionByName(old.withColumn("batch", F.lit(-1)))

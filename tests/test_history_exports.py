@@ -172,6 +172,20 @@ def test_merge_loses_nothing(spark, odd_dir, scratch_dir, monkeypatch):
     assert sorted(map(str, got.collect())) == sorted(map(str, expected.collect()))
 
 
+def test_folders_of_many_batches_are_merged_once(spark, odd_dir, scratch_dir, monkeypatch):
+    """Also with records without an id, which count as one query."""
+    monkeypatch.setattr(folders, "FANOUT", 2)
+    records = history.read_history_files(spark, os.path.join(odd_dir, "query_runs.parquet"))
+    records = records.where(history.utc_day("exported_at").isin(export_days(records)[:40]))
+    records = records.withColumn("query_id", F.when(F.crc32("query_id") % 5 > 0, F.col("query_id")))
+    merged = history.merge_daily_batches(spark, records, scratch_dir, "query_id", "exported_at", "export_days")
+    assert len(history_table.merged_batches(spark, scratch_dir)) == 40
+    # two passes over the batches, and one merge
+    assert sorted(name[0] for name in os.listdir(f"{scratch_dir}/records")) == ["0", "0", "1"]
+    expected = records.groupBy("query_id").agg(F.max("exported_at"), F.sort_array(F.collect_set(history.utc_day("exported_at"))))
+    assert sorted(map(str, map(tuple, merged.collect()))) == sorted(map(str, map(tuple, expected.collect())))
+
+
 def test_a_day_delivered_in_parts_is_complete(spark, odd_dir, scratch_dir):
     records = history.read_history_files(spark, os.path.join(odd_dir, "query_runs.parquet"))
     day = export_days(records)[2]
